@@ -1,0 +1,54 @@
+"""Mergeable frequent-item summaries (Misra-Gries) for approximate top words.
+
+Each task summarises its own rows into at most ``counters`` (item, count) pairs per group;
+the summaries are summed per item by a normal aggregation and reduced once more per group.
+Every estimate undercounts the true count by at most T / (counters + 1), where T is the
+group's number of occurrences, so no exact per-word state has to be kept across tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def reduce_counts(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction of exact counts: subtract the (counters+1)-th largest, keep positives."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _partition_summaries(group: str, item: str, counters: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b[[group, item]] for b in batches]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True).dropna()
+        for g, sub in rows.groupby(group, sort=False):
+            kept = reduce_counts(sub[item].value_counts(), counters)
+            yield pd.DataFrame({group: g, item: kept.index.astype(str), "c": kept.values.astype("int64")})
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, group: str, item: str, counters: int = 2000, k: int = 10) -> DataFrame:
+    """Approximate k most frequent ``item`` values per ``group`` as (group, item, estimate)."""
+    schema = f"{group} string, {item} string, c bigint"
+    local = df.select(group, item).mapInPandas(_partition_summaries(group, item, counters), schema)
+    summed = local.groupBy(group, item).agg(F.sum("c").alias("c"))
+    by_count = Window.partitionBy(group).orderBy(F.col("c").desc(), F.col(item).asc())
+    ranked = summed.withColumn("r", F.row_number().over(by_count)).where(F.col("r") <= counters + 1)
+    cut = F.max(F.when(F.col("r") == counters + 1, F.col("c"))).over(Window.partitionBy(group))
+    merged = (ranked.withColumn("cut", F.coalesce(cut, F.lit(0)))
+              .where(F.col("r") <= counters)
+              .withColumn("estimate", (F.col("c") - F.col("cut")).cast("double"))
+              .where(F.col("estimate") > 0))
+    top = Window.partitionBy(group).orderBy(F.col("estimate").desc(), F.col(item).asc())
+    return (merged.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+            .select(group, item, "estimate"))

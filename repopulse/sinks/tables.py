@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repopulse.functions.time import format_utc
+
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Write a history keyed by batch_end; only the batch_end partitions present are replaced."""
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_end").parquet(path))
+    """Write a history keyed by batch_end, partitioned by the batch's UTC hour.
+
+    Only the hour partitions present in ``history`` are replaced, so re-running a batch_end
+    (with every later batch of its hour) replaces its rows and leaves other hours alone.
+    Hour partitions keep the file count low: sixty one-minute batches share a folder.
+    """
+    (history.withColumn("batch_hour", format_utc("batch_end", "yyyyMMddHH"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_hour").parquet(path))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("batch_hour")
 
 
 def write_partition(df: DataFrame, path: str, column: str) -> None:
