@@ -11,7 +11,8 @@ from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid
 from repopulse.operators.words import gather_words, top_k
-from repopulse.plans.common import tracked_observations
+from repopulse.plans.common import (SQL_BATCH_END, SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS,
+                                     tracked_observations)
 from repopulse.sources.tables import observations
 
 
@@ -90,3 +91,59 @@ def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     end_next = F.col("batch_end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(60))
     return ends.select("batch_end", F.concat_ws(":", format_utc("batch_end", "yyyyMMddHHmmss"),
                                                 format_utc(end_next, "yyyyMMddHHmmss")).alias("line"))
+
+
+# DuckDB reference SQL for the jobs above.
+_SQL_RECENT = "(e - epoch(pushed_at)::BIGINT <= 60)"
+
+BATCH_REPO_COUNTS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}
+SELECT to_timestamp(grid.e) AS batch_end, grid.language, count(firsts.seq) AS new_repos
+FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL"""
+
+BATCH_RECENT_PUSHES_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()},
+batch_firsts AS (SELECT *, {SQL_BATCH_END} AS e FROM tracked
+                 QUALIFY row_number() OVER (PARTITION BY {SQL_BATCH_END}, full_name ORDER BY seq) = 1)
+SELECT to_timestamp(grid.e) AS batch_end, grid.language,
+       count(b.seq) FILTER (WHERE b.e - epoch(b.pushed_at)::BIGINT <= 60) AS pushes
+FROM grid LEFT JOIN batch_firsts b ON b.e = grid.e AND b.language = grid.language GROUP BY ALL"""
+
+BATCH_RECENT_PUSHES_CODED_SQL = f"""
+WITH f AS (SELECT *, {SQL_BATCH_END} AS e,
+                  CASE WHEN language = 'Python' THEN 'Python' WHEN language = 'Java' THEN 'Java' ELSE 'Go' END AS label
+           FROM observations QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1)
+SELECT to_timestamp(e) AS batch_end, label, count(*) FILTER (WHERE {_SQL_RECENT}) AS pushes FROM f GROUP BY ALL"""
+
+BATCH_STAR_STATS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()},
+s AS (SELECT grid.e, grid.language, coalesce(sum(firsts.stargazers_count), 0)::BIGINT AS star_sum,
+             count(firsts.stargazers_count) AS n
+      FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL)
+SELECT to_timestamp(e) AS batch_end, language, star_sum, n,
+       CASE WHEN n = 0 THEN 0.0 ELSE {SQL_ROUND1.format(x="star_sum / n")} END AS mean FROM s"""
+
+BATCH_WORD_COUNTS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()}
+SELECT to_timestamp(e) AS batch_end, language, word, n FROM word_counts"""
+
+BATCH_TOP_WORDS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()}
+SELECT to_timestamp(e) AS batch_end, language, list({{'word': word, 'n': n}} ORDER BY n DESC, word) AS words
+FROM (SELECT *, row_number() OVER (PARTITION BY e, language ORDER BY n DESC, word) AS rk FROM word_counts)
+WHERE rk <= 10 GROUP BY ALL"""
+
+PUSH_SERIES_SQL = f"""
+WITH p AS ({BATCH_RECENT_PUSHES_SQL})
+SELECT batch_end, strftime(batch_end AT TIME ZONE 'UTC', '%H:%M:%S') AS label,
+       sum(pushes) FILTER (WHERE language = 'Python')::BIGINT AS Python,
+       sum(pushes) FILTER (WHERE language = 'Java')::BIGINT AS Java,
+       sum(pushes) FILTER (WHERE language = 'Go')::BIGINT AS Go
+FROM p GROUP BY batch_end"""
+
+BATCH_LOG_SQL = f"""
+SELECT to_timestamp(e) AS batch_end,
+       strftime(to_timestamp(e) AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') || ':' ||
+       strftime(to_timestamp(e + 60) AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') AS line
+FROM range((SELECT min({SQL_BATCH_END}) FROM observations),
+           (SELECT max({SQL_BATCH_END}) FROM observations) + 60, 60) r(e)"""

@@ -21,3 +21,26 @@ def tracked_observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Identical repeated sightings collapse to one (rows equal in ``seq`` are copies)."""
     return df.dropDuplicates(["seq"])
+
+
+# DuckDB reference SQL pieces, shared by the reference queries of the jobs.
+# A sighting's batch end in epoch seconds: its minute, plus one minute.
+SQL_BATCH_END = "((epoch(observed_at)::BIGINT // 60) * 60 + 60)"
+# Words of a description: delete all but ASCII letters and space, split on spaces, drop empties.
+SQL_WORDS = ("list_filter(string_split(regexp_replace(description, '[^a-zA-Z ]', '', 'g'), ' '), "
+             "lambda x: x <> '')")
+# Python's round(x, 1) on the exact double.
+SQL_ROUND1 = "CAST(printf('%.1f', {x}) AS DOUBLE)"
+# Tracked rows, their first sightings (with batch end e), and the batch x tracked language grid.
+SQL_TRACKED_FIRSTS = f"""
+tracked AS (SELECT * FROM observations WHERE language IN (SELECT name FROM language_catalog WHERE tracked)),
+firsts AS (SELECT *, {SQL_BATCH_END} AS e FROM tracked
+           QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1),
+grid AS (SELECT r.range AS e, l.name AS language
+         FROM range((SELECT min({SQL_BATCH_END}) FROM observations),
+                    (SELECT max({SQL_BATCH_END}) FROM observations) + 60, 60) r
+         CROSS JOIN (SELECT name FROM language_catalog WHERE tracked) l)"""
+# Word occurrences of first sightings, per batch and language.
+SQL_FIRST_WORDS = f"""
+words AS (SELECT e, language, unnest({SQL_WORDS}) AS word FROM firsts WHERE description IS NOT NULL),
+word_counts AS (SELECT e, language, word, count(*) AS n FROM words GROUP BY ALL)"""

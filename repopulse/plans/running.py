@@ -16,7 +16,7 @@ from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid, running_sum
 from repopulse.operators.folds import rounded_mean_series, running_top_words as fold_top_words
 from repopulse.operators.words import top_k
-from repopulse.plans.common import tracked_observations
+from repopulse.plans.common import SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS, tracked_observations
 from repopulse.sources.tables import observations
 
 
@@ -109,3 +109,46 @@ def running_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The top k words per tracked language as they stood at the end of every batch."""
     return RunningState(spark, data_dir).top_words_by_batch(k).select(
         "batch_end", "language", "rank", "word", "n")
+
+
+# DuckDB reference SQL for the jobs above.
+_SQL_PER_BATCH = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()},
+per AS (SELECT grid.e, grid.language, count(firsts.seq) AS new_repos,
+               count(firsts.seq) FILTER (WHERE firsts.e - epoch(firsts.pushed_at)::BIGINT <= 60) AS recent,
+               coalesce(sum(firsts.stargazers_count), 0) AS star_sum, count(firsts.stargazers_count) AS n
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL),
+run AS (SELECT e, language,
+               sum(new_repos) OVER w AS total, sum(recent) OVER w AS pushes,
+               sum(star_sum) OVER w AS star_sum, sum(n) OVER w AS n
+        FROM per WINDOW w AS (PARTITION BY language ORDER BY e))"""
+
+RUNNING_REPO_TOTALS_SQL = _SQL_PER_BATCH + """
+SELECT to_timestamp(e) AS batch_end, language, total::BIGINT AS total FROM run"""
+
+RUNNING_RECENT_PUSHES_SQL = _SQL_PER_BATCH + """
+SELECT to_timestamp(e) AS batch_end, language, pushes::BIGINT AS pushes FROM run"""
+
+RUNNING_AVG_STARS_SQL = _SQL_PER_BATCH + f"""
+SELECT to_timestamp(e) AS batch_end, language, star_sum::BIGINT AS star_sum, n::BIGINT AS n,
+       CASE WHEN n = 0 THEN 0.0 ELSE {SQL_ROUND1.format(x="star_sum / n")} END AS mean FROM run"""
+
+RUNNING_WORD_COUNTS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()}
+SELECT language, word, sum(n)::BIGINT AS n, to_timestamp(min(e)) AS first_batch_end FROM word_counts GROUP BY ALL"""
+
+TOP_WORDS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()},
+totals AS (SELECT language, word, sum(n) AS n FROM word_counts GROUP BY ALL)
+SELECT language, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY n DESC, word) AS rank FROM totals)
+WHERE rank <= 10"""
+
+# Brute force: every word's cumulative count at every batch, ranked.
+RUNNING_TOP_WORDS_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()},
+cum AS (SELECT grid.e, grid.language, w.word, sum(w.n) AS n
+        FROM grid JOIN word_counts w ON w.language = grid.language AND w.e <= grid.e GROUP BY ALL)
+SELECT to_timestamp(e) AS batch_end, language, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY e, language ORDER BY n DESC, word) AS rank FROM cum)
+WHERE rank <= 10"""

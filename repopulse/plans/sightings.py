@@ -11,7 +11,7 @@ from repopulse.functions.time import age_seconds, batch_end, is_recent
 from repopulse.operators import dedup
 from repopulse.operators.batches import batch_range, language_grid
 from repopulse.operators.words import top_k
-from repopulse.plans.common import distinct_rows, tracked_observations
+from repopulse.plans.common import SQL_BATCH_END, SQL_TRACKED_FIRSTS, SQL_WORDS, distinct_rows, tracked_observations
 from repopulse.sources.tables import language_catalog, observations, tracked_languages
 
 
@@ -102,3 +102,59 @@ def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("language", label_of("language").alias("label"),
                     F.col("language").isin(langs).alias("tracked"),
                     "rows", F.coalesce("repos", F.lit(0)).cast("bigint").alias("repos")))
+
+
+# DuckDB reference SQL for the jobs above.
+FIRST_SEEN_SQL = """
+SELECT seq, observed_at, language, full_name, pushed_at, stargazers_count, description
+FROM observations QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1"""
+
+FIRST_IN_BATCH_SQL = f"""
+SELECT to_timestamp({SQL_BATCH_END}) AS batch_end, seq, observed_at, language, full_name, pushed_at,
+       stargazers_count, description
+FROM observations QUALIFY row_number() OVER (PARTITION BY {SQL_BATCH_END}, full_name ORDER BY seq) = 1"""
+
+FILTER_LANGUAGES_SQL = """
+SELECT * FROM observations WHERE language IN (SELECT name FROM language_catalog WHERE tracked)"""
+
+ROUTE_LANGUAGE_SQL = """
+SELECT DISTINCT seq, language,
+       CASE WHEN language = 'Python' THEN 'Python' WHEN language = 'Java' THEN 'Java' ELSE 'Go' END AS label
+FROM observations"""
+
+RECENT_FLAGS_SQL = f"""
+SELECT DISTINCT seq, to_timestamp(e) AS batch_end, e - epoch(pushed_at)::BIGINT AS age_seconds,
+       coalesce(e - epoch(pushed_at)::BIGINT <= 60, false) AS is_recent
+FROM (SELECT *, {SQL_BATCH_END} AS e FROM observations)"""
+
+DESCRIPTION_TOKENS_SQL = f"""
+SELECT DISTINCT seq, regexp_replace(description, '[^a-zA-Z ]', '', 'g') AS cleaned, {SQL_WORDS} AS words
+FROM observations WHERE description IS NOT NULL"""
+
+BATCH_LANGUAGE_GRID_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()},
+rows_ AS (SELECT DISTINCT seq, language, {SQL_BATCH_END} AS e FROM observations)
+SELECT to_timestamp(grid.e) AS batch_end, grid.language, count(rows_.seq) AS rows
+FROM grid LEFT JOIN rows_ ON rows_.e = grid.e AND rows_.language = grid.language GROUP BY ALL"""
+
+CROSS_LANGUAGE_REPOS_SQL = """
+SELECT full_name, arg_min(language, seq) AS first_language, list_sort(list(DISTINCT language)) AS languages,
+       count(DISTINCT seq) AS sightings
+FROM observations GROUP BY full_name HAVING count(DISTINCT language) >= 2"""
+
+LATEST_PER_LANGUAGE_SQL = """
+WITH latest AS (SELECT * FROM observations
+                QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq DESC) = 1)
+SELECT language, rank, full_name, pushed_at, stargazers_count, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY pushed_at DESC, full_name) AS rank
+  FROM latest WHERE pushed_at IS NOT NULL) WHERE rank <= 50"""
+
+ROUTING_AUDIT_SQL = """
+WITH f AS (SELECT * FROM observations QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1),
+r AS (SELECT language, count(DISTINCT seq) AS rows FROM observations GROUP BY language),
+p AS (SELECT language, count(*) AS repos FROM f GROUP BY language)
+SELECT r.language,
+       CASE WHEN r.language = 'Python' THEN 'Python' WHEN r.language = 'Java' THEN 'Java' ELSE 'Go' END AS label,
+       r.language IN (SELECT name FROM language_catalog WHERE tracked) AS tracked,
+       rows, coalesce(repos, 0) AS repos
+FROM r LEFT JOIN p USING (language)"""
