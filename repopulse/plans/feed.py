@@ -63,3 +63,15 @@ def late_feed_lines(spark: SparkSession, data_dir: str, seconds: int = 60) -> Da
             .select("line_id", "poll_at", "received_at",
                     F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
                     batch_end("poll_at").alias("batch_end")))
+
+
+# DuckDB reference SQL for the jobs above.
+RESENT_LINES_SQL = """
+SELECT line_id, min(line_id) OVER (PARTITION BY poll_at, value) AS original_line_id, poll_at
+FROM feed_lines QUALIFY line_id > original_line_id"""
+
+LATE_FEED_LINES_SQL = """
+SELECT line_id, poll_at, received_at,
+       floor((epoch_us(received_at) - epoch_us(poll_at)) / 1000000)::BIGINT AS delay_seconds,
+       to_timestamp((epoch(poll_at)::BIGINT // 60) * 60 + 60) AS batch_end
+FROM feed_lines WHERE epoch_us(received_at) - epoch_us(poll_at) > 60000000"""

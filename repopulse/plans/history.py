@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from repopulse.functions.labels import LABEL_ORDER
 from repopulse.functions.time import batch_end
 from repopulse.operators.history import at_last_batch, coded_history, stated_history
-from repopulse.plans.common import tracked_observations
+from repopulse.plans.common import (SQL_BATCH_END, SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS,
+                                     tracked_observations)
 from repopulse.session import fresh_folder
 from repopulse.sinks.tables import read_history, write_history
 from repopulse.sources.tables import observations
@@ -90,3 +91,37 @@ def top_word_slots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 LABELS = list(LABEL_ORDER)
+
+
+# DuckDB reference SQL for the stated history and the final result (brute-force top words).
+OBSERVATION_LANGUAGE_HISTORY_SQL = f"""
+WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()},
+per AS (SELECT grid.e, grid.language, count(firsts.seq) AS new_repos,
+               coalesce(sum(firsts.stargazers_count), 0) AS star_sum, count(firsts.stargazers_count) AS n
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL),
+run AS (SELECT e, language, sum(new_repos) OVER w AS total, sum(star_sum) OVER w AS star_sum,
+               sum(n) OVER w AS n FROM per WINDOW w AS (PARTITION BY language ORDER BY e)),
+batch_firsts AS (SELECT *, {SQL_BATCH_END} AS e FROM tracked
+                 QUALIFY row_number() OVER (PARTITION BY {SQL_BATCH_END}, full_name ORDER BY seq) = 1),
+pushes AS (SELECT e, language, count(*) FILTER (WHERE e - epoch(pushed_at)::BIGINT <= 60) AS pushes
+           FROM batch_firsts GROUP BY ALL),
+cum AS (SELECT grid.e, grid.language, w.word, sum(w.n) AS n
+        FROM grid JOIN word_counts w ON w.language = grid.language AND w.e <= grid.e GROUP BY ALL),
+top AS (SELECT e, language, list({{'word': word, 'n': n::BIGINT}} ORDER BY n DESC, word) AS words FROM (
+          SELECT *, row_number() OVER (PARTITION BY e, language ORDER BY n DESC, word) AS rk FROM cum)
+        WHERE rk <= 10 GROUP BY ALL)
+SELECT to_timestamp(run.e) AS batch_end, run.language, total::BIGINT AS countrepository,
+       coalesce(pushes.pushes, 0)::BIGINT AS countoneminutepush,
+       CASE WHEN run.n = 0 THEN 0.0 ELSE {SQL_ROUND1.format(x="run.star_sum / run.n")} END AS AverageStar,
+       coalesce(top.words, []) AS Toptenwords
+FROM run LEFT JOIN pushes USING (e, language) LEFT JOIN top USING (e, language)"""
+
+LANGUAGE_SUMMARY_SQL = f"""
+WITH h AS ({OBSERVATION_LANGUAGE_HISTORY_SQL})
+SELECT language, countrepository, countoneminutepush, AverageStar, Toptenwords
+FROM h WHERE batch_end = (SELECT max(batch_end) FROM h)"""
+
+RESULTS_VIEW_SQL = f"""
+WITH s AS ({LANGUAGE_SUMMARY_SQL})
+SELECT language AS LanguageName, countrepository, countoneminutepush, AverageStar, Toptenwords
+FROM s ORDER BY LanguageName"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.numbers import mean1
 from repopulse.operators.dedup import earliest_per_key
+from repopulse.plans.common import SQL_ROUND1, SQL_WORDS
 from repopulse.operators.words import count_words, empty_words, gather_words, top_k
 from repopulse.session import fresh_folder
 from repopulse.sinks.text import write_lines
@@ -90,3 +91,47 @@ def collector_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None
     if out_dir is not None:
         write_lines(out.orderBy("page_id").select("value"), out_dir)
     return out
+
+
+# DuckDB reference SQL for the jobs above.
+_SQL_ITEMS = """
+items_ AS (SELECT page_id, fetched_at, language, http_status, unnest(range(len(items))) AS pos,
+                  unnest(items) AS it FROM search_pages WHERE items IS NOT NULL)"""
+
+SEARCH_PAGE_ITEMS_SQL = f"""
+WITH {_SQL_ITEMS.strip()}
+SELECT page_id, pos::INTEGER AS pos, fetched_at, language AS request_language, it.id, it.full_name,
+       it.owner_login, it.pushed_at, it.updated_at, it.stargazers_count, it.forks_count, it.language,
+       it.description, it.fork, it.archived, it.topics
+FROM items_"""
+
+PAGES_INGEST_SQL = f"""
+WITH {_SQL_ITEMS.strip()}
+SELECT page_id, pos::INTEGER AS pos, fetched_at AS observed_at, language, it.full_name,
+       try_strptime(it.pushed_at, '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP AT TIME ZONE 'UTC' AS pushed_at,
+       it.stargazers_count, it.description
+FROM items_ WHERE http_status = 200"""
+
+SEARCH_PAGE_ERRORS_SQL = """
+SELECT language, http_status, count(*) AS pages, count(*) FILTER (WHERE incomplete_results) AS incomplete,
+       count(*) FILTER (WHERE http_status = 200 AND len(items) = 0) AS empty,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM search_pages GROUP BY ALL"""
+
+PAGE_LANGUAGE_SUMMARY_SQL = f"""
+WITH {_SQL_ITEMS.strip()},
+tracked AS (SELECT search_token, name FROM language_catalog WHERE tracked),
+firsts AS (SELECT t.name AS language, it.full_name AS full_name, it.stargazers_count AS stars,
+                  it.description AS description
+           FROM items_ JOIN tracked t ON items_.language = t.search_token WHERE http_status = 200
+           QUALIFY row_number() OVER (PARTITION BY it.full_name ORDER BY page_id, pos) = 1),
+stats AS (SELECT language, count(*) AS c, sum(stars) AS s, count(stars) AS n FROM firsts GROUP BY ALL),
+words AS (SELECT language, unnest({SQL_WORDS}) AS word FROM firsts WHERE description IS NOT NULL),
+wc AS (SELECT language, word, count(*) AS n FROM words GROUP BY ALL),
+top AS (SELECT language, list({{'word': word, 'n': n}} ORDER BY n DESC, word) AS words FROM (
+          SELECT *, row_number() OVER (PARTITION BY language ORDER BY n DESC, word) AS rk FROM wc)
+        WHERE rk <= 10 GROUP BY ALL)
+SELECT t.name AS language, coalesce(stats.c, 0)::BIGINT AS countrepository,
+       CASE WHEN coalesce(stats.n, 0) = 0 THEN 0.0 ELSE {SQL_ROUND1.format(x="stats.s / stats.n")} END AS AverageStar,
+       coalesce(top.words, []) AS Toptenwords
+FROM tracked t LEFT JOIN stats ON stats.language = t.name LEFT JOIN top ON top.language = t.name"""
