@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.functions.time import batch_end
+from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.history import coded_history, stated_history
 from repopulse.operators.words import count_words, top_k
 from repopulse.functions.numbers import mean1
@@ -112,7 +112,9 @@ class FeedReportJob:
     def _refresh_history(self, touched) -> None:
         if read_before(self.spark, self.seen.path) is None:
             return
-        changed = self.history().where(F.col("batch_end") >= F.lit(touched))
+        # History partitions hold whole UTC hours, so refresh every hour from the touched one on.
+        hour = "yyyyMMddHH"
+        changed = self.history().where(format_utc("batch_end", hour) >= format_utc(F.lit(touched), hour))
         write_history(changed, self.table("history"))
 
     # Durable counts after the last processed micro-batch.
