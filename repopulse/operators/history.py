@@ -57,7 +57,8 @@ def stated_history(rows: DataFrame, languages: list[str], batch_ends: DataFrame,
     first = metrics.first_sightings(rows, order, ts, seconds)
     grid = language_grid(batch_range(batch_ends, seconds), languages)
     run = _running(first, grid, "language")
-    pushes = metrics.recent_per_batch(metrics.batch_firsts(rows, order, ts, seconds))
+    slim = rows.select(*order, ts, "language", "full_name", "pushed_at")
+    pushes = metrics.recent_per_batch(metrics.batch_firsts(slim, order, ts, seconds))
     words = _word_lists(first, grid, "language", k)
     return (run.join(pushes, ["batch_end", "language"], "left")
             .join(words, ["batch_end", "language"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.labels import route_language
 from repopulse.functions.numbers import mean1
-from repopulse.functions.time import batch_end, format_utc
+from repopulse.functions.time import batch_end, format_utc, is_recent
 from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid
 from repopulse.operators.words import gather_words, top_k
@@ -22,14 +22,17 @@ def _grid(spark: SparkSession, data_dir: str, langs: list[str]) -> DataFrame:
     return language_grid(batch_range(obs), langs)
 
 
-def _tracked_firsts(spark, data_dir):
+def _tracked_firsts(spark, data_dir, columns=None):
+    """First sightings of tracked languages; ``columns`` limits what the scan reads."""
     obs, langs = tracked_observations(spark, data_dir)
+    if columns:
+        obs = obs.select("seq", "observed_at", "language", "full_name", *columns)
     return metrics.first_sightings(obs, ["seq"]), langs
 
 
 def batch_repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New repositories per batch and tracked language, 0 for quiet cells."""
-    fs, langs = _tracked_firsts(spark, data_dir)
+    fs, langs = _tracked_firsts(spark, data_dir, [])
     counts = fs.groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("new_repos"))
     return (_grid(spark, data_dir, langs).join(counts, ["batch_end", "language"], "left")
             .select("batch_end", "language", F.coalesce("new_repos", F.lit(0)).alias("new_repos")))
@@ -38,6 +41,7 @@ def batch_repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_recent_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories pushed in the last 60 s, each counted once per batch (stated form)."""
     obs, langs = tracked_observations(spark, data_dir)
+    obs = obs.select("seq", "observed_at", "language", "full_name", "pushed_at")
     pushes = metrics.recent_per_batch(metrics.batch_firsts(obs, ["seq"]))
     return (_grid(spark, data_dir, langs).join(pushes, ["batch_end", "language"], "left")
             .select("batch_end", "language", F.coalesce("pushes", F.lit(0)).alias("pushes")))
@@ -45,15 +49,14 @@ def batch_recent_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_recent_pushes_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent pushes among first sightings only, per catch-all label (coded form)."""
-    obs = observations(spark, data_dir)
+    obs = observations(spark, data_dir).select("seq", "observed_at", "language", "full_name", "pushed_at")
     fs = metrics.first_sightings(obs, ["seq"]).withColumn("label", route_language("language"))
-    return (metrics.sighting_totals(fs, key="label")
-            .select("batch_end", "label", F.col("recent").alias("pushes")))
+    return fs.groupBy("batch_end", "label").agg(F.count_if(is_recent("pushed_at", "batch_end")).alias("pushes"))
 
 
 def batch_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star sum, count and one-decimal mean of each batch's new repositories."""
-    fs, langs = _tracked_firsts(spark, data_dir)
+    fs, langs = _tracked_firsts(spark, data_dir, ["pushed_at", "stargazers_count"])
     tot = metrics.sighting_totals(fs)
     return (_grid(spark, data_dir, langs).join(tot, ["batch_end", "language"], "left")
             .select("batch_end", "language",
