@@ -99,5 +99,9 @@ def encode_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def console_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result table and the four running states per batch, as printed after every batch."""
+    """The result table and the four running states per batch, as printed after every batch.
+
+    The streaming job prints them with ``repopulse.sinks.console.print_batch`` as its
+    ``on_batch`` callback; this returns the same per-batch rows for a backfill.
+    """
     return coded_language_history(spark, data_dir).orderBy("batch_end", "LanguageName")

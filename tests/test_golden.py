@@ -45,3 +45,11 @@ def test_repeated_rows_change_nothing(spark, scratch):
     d2 = land(spark, scratch + "-once")
     once = history.stated_language_history(spark, d2).collect()
     assert sorted(map(str, again)) == sorted(map(str, once))
+
+
+def test_console_output_prints_the_latest_batch(spark, scratch, capsys):
+    from repopulse.sinks.console import print_batch
+    d = land(spark, scratch)
+    print_batch(history.coded_language_history(spark, d), 7)
+    out = capsys.readouterr().out
+    assert "batch 7" in out and "Python" in out and "0.7" in out
