@@ -9,11 +9,17 @@ reduced, grouped by language, so each group holds a bounded number of rows per b
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# The grouped and per-partition functions below run in Python workers. Pickling this module
+# by value ships them with the task, so workers need only pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def merge_rounded_mean(state: tuple[float, int] | None, batch_sum: int, batch_count: int):

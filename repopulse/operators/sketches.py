@@ -8,11 +8,17 @@ group's number of occurrences, so no exact per-word state has to be kept across
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# The grouped and per-partition functions below run in Python workers. Pickling this module
+# by value ships them with the task, so workers need only pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def reduce_counts(counts: pd.Series, counters: int) -> pd.Series:
