@@ -87,3 +87,23 @@ def test_replayed_micro_batch_changes_nothing(spark, odd_dir, scratch):
     job.process(second, 1)
     after = (sorted(map(str, job.totals().collect())), sorted(map(str, job.word_counts().collect())))
     assert before == after
+
+
+def test_stream_equals_batch_under_both_semantics(spark, odd_dir):
+    from repopulse.functions.time import batch_end
+    from repopulse.operators.history import coded_history, stated_history
+    from repopulse.sources import feed
+    from repopulse.streaming.feed_report import feed_language_report, feed_language_report_coded
+
+    langs = tracked_languages(language_catalog(spark, odd_dir))
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    ends = lines.select(batch_end("poll_at").alias("batch_end"))
+    order = ["line_id", "pos"]
+    tracked = feed.repo_rows(lines, langs).where(F.col("full_name").isNotNull())
+    stream = feed_language_report(spark, odd_dir)
+    batch = stated_history(tracked, langs, ends, order, "poll_at").select(*stream.columns)
+    assert sorted(map(str, stream.collect())) == sorted(map(str, batch.collect()))
+    every = feed.repo_rows(lines, None).where(F.col("full_name").isNotNull())
+    stream_c = feed_language_report_coded(spark, odd_dir)
+    batch_c = coded_history(every, ends, order, "poll_at").select(*stream_c.columns)
+    assert sorted(map(str, stream_c.collect())) == sorted(map(str, batch_c.collect()))
