@@ -1,9 +1,9 @@
-"""The catch-all language label of the original streaming job."""
+"""The catch-all language label used by the coded semantics."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The job recognises these two languages by name and labels every other value as Go.
+# These two languages are recognised by name; every other value is labelled Go.
 NAMED_LABELS = ("Python", "Java")
 DEFAULT_LABEL = "Go"
 LABEL_ORDER = ("Python", "Java", "Go")

@@ -70,11 +70,11 @@ def stated_history(rows: DataFrame, languages: list[str], batch_ends: DataFrame,
 
 def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts: str,
                   k: int = 10, seconds: int = 60) -> DataFrame:
-    """History as the original job computed it.
+    """History under coded semantics.
 
     Every row counts, labelled Python, Java or Go (the catch-all); the push count is
     cumulative over first sightings; the mean is the rounded fold; a label appears from
-    the first batch where it has a word, as the job's inner joins did.
+    the first batch where it has a word (the result joins on word lists).
     """
     labelled = rows.withColumn("language", route_language("language"))
     first = metrics.first_sightings(labelled, order, ts, seconds).withColumnRenamed("language", "LanguageName")

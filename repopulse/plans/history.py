@@ -42,7 +42,7 @@ def observation_language_history(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def observation_language_history_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's own per-batch numbers."""
+    """The per-batch numbers under coded semantics."""
     return coded_language_history(spark, data_dir)
 
 
@@ -52,7 +52,7 @@ def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_summary_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final result as the original joined table shows it after the last batch."""
+    """Final result under coded semantics after the last batch, ordered by label."""
     return (at_last_batch(coded_language_history(spark, data_dir)).drop("batch_end")
             .orderBy("LanguageName"))
 

@@ -45,7 +45,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_lines_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run report with the original job's coded figures, Python, Java, Go."""
+    """The run report with the coded figures, labels in the order Python, Java, Go."""
     return _report(coded_language_history(spark, data_dir), "LanguageName", list(LABEL_ORDER))
 
 

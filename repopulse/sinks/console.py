@@ -1,4 +1,4 @@
-"""Print the result table and the four running states after a batch, as the job's console did."""
+"""Print the result table and the four running states after a batch."""
 
 from __future__ import annotations
 

@@ -163,7 +163,7 @@ def feed_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_language_report_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming report under the original job's coded semantics."""
+    """The streaming report under coded semantics."""
     return _history(_job(spark, data_dir, "coded", keep_history=True)).select(
         "batch_end", "LanguageName", "countrepository", "countoneminutepush", "AverageStar", "Toptenwords")
 

@@ -4,7 +4,7 @@ from repopulse.operators.folds import fold_rounded_means, merge_rounded_mean, me
 from repopulse.operators.sketches import reduce_counts
 
 
-def test_rounded_mean_drifts_as_the_original_job():
+def test_rounded_mean_drifts():
     state = merge_rounded_mean(None, 1, 3)
     assert state == (0.3, 3)
     assert merge_rounded_mean(state, 2, 1) == (0.7, 4)

@@ -27,7 +27,7 @@ def test_stated_history(spark, scratch):
 def test_coded_history(spark, scratch):
     d = land(spark, scratch)
     h = _by_key(history.coded_language_history(spark, d).collect(), "batch_end", "LanguageName")
-    assert (B1, "Go") not in h  # no words yet, as the original inner joins drop it
+    assert (B1, "Go") not in h  # no words yet, so the coded result has no row
     assert [(h[(B2, x)].countrepository, h[(B2, x)].countoneminutepush, h[(B2, x)].AverageStar)
             for x in ("Go", "Java", "Python")] == [(2, 1, 3.5), (1, 1, 5.0), (4, 3, 0.7)]
 
