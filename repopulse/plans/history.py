@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from repopulse.functions.labels import LABEL_ORDER
 from repopulse.functions.time import batch_end
 from repopulse.operators.history import at_last_batch, coded_history, stated_history
-from repopulse.plans.common import (SQL_BATCH_END, SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS,
-                                     tracked_observations)
+from repopulse.plans.common import (SQL_BATCH_END, SQL_CODED_FIRSTS, SQL_FIRST_WORDS, SQL_ROUND1,
+                                     SQL_TRACKED_FIRSTS, SQL_WORDS, sql_rounded_fold, tracked_observations)
 from repopulse.session import fresh_folder
 from repopulse.sinks.tables import read_history, write_history
 from repopulse.sources.tables import observations
@@ -125,3 +125,48 @@ RESULTS_VIEW_SQL = f"""
 WITH s AS ({LANGUAGE_SUMMARY_SQL})
 SELECT language AS LanguageName, countrepository, countoneminutepush, AverageStar, Toptenwords
 FROM s ORDER BY LanguageName"""
+
+OBSERVATION_LANGUAGE_HISTORY_CODED_SQL = f"""
+WITH RECURSIVE {SQL_CODED_FIRSTS.strip()},
+per AS (SELECT grid.e, grid.label, count(firsts.seq) AS new_repos,
+               count(firsts.seq) FILTER (WHERE firsts.e - epoch(firsts.pushed_at)::BIGINT <= 60) AS recent,
+               coalesce(sum(firsts.stargazers_count), 0) AS s, count(firsts.stargazers_count) AS c
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.label = grid.label GROUP BY ALL),
+{sql_rounded_fold("label").strip()},
+run AS (SELECT e, label, sum(new_repos) OVER w AS total, sum(recent) OVER w AS pushes
+        FROM per WINDOW w AS (PARTITION BY label ORDER BY e)),
+words AS (SELECT e, label, unnest({SQL_WORDS}) AS word FROM firsts WHERE description IS NOT NULL),
+word_counts AS (SELECT e, label, word, count(*) AS n FROM words GROUP BY ALL),
+cum AS (SELECT grid.e, grid.label, w.word, sum(w.n) AS n
+        FROM grid JOIN word_counts w ON w.label = grid.label AND w.e <= grid.e GROUP BY ALL),
+top AS (SELECT e, label, list({{'word': word, 'n': n::BIGINT}} ORDER BY n DESC, word) AS words FROM (
+          SELECT *, row_number() OVER (PARTITION BY e, label ORDER BY n DESC, word) AS rk FROM cum)
+        WHERE rk <= 10 GROUP BY ALL)
+SELECT to_timestamp(run.e) AS batch_end, run.label AS LanguageName, total::BIGINT AS countrepository,
+       pushes::BIGINT AS countoneminutepush, coalesce(fold.m, 0.0) AS AverageStar, top.words AS Toptenwords
+FROM run JOIN fold USING (e, label) JOIN top USING (e, label)"""
+
+LANGUAGE_SUMMARY_CODED_SQL = f"""
+WITH h AS ({OBSERVATION_LANGUAGE_HISTORY_CODED_SQL})
+SELECT LanguageName, countrepository, countoneminutepush, AverageStar, Toptenwords
+FROM h WHERE batch_end = (SELECT max(batch_end) FROM h) ORDER BY LanguageName"""
+
+FILL_LANGUAGES_SQL = f"""
+WITH s AS ({LANGUAGE_SUMMARY_CODED_SQL})
+SELECT l.name AS language, coalesce(s.countrepository, 0)::BIGINT AS countrepository,
+       coalesce(s.countoneminutepush, 0)::BIGINT AS countoneminutepush,
+       coalesce(s.AverageStar, 0.0) AS AverageStar, s.LanguageName IS NOT NULL AS has_row
+FROM language_catalog l LEFT JOIN s ON s.LanguageName = l.name WHERE l.tracked"""
+
+TOP_WORD_SLOTS_SQL = """
+WITH tracked AS (SELECT * FROM observations WHERE language IN (SELECT name FROM language_catalog WHERE tracked)),
+firsts AS (SELECT * FROM tracked QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1),
+words AS (SELECT language, unnest(list_filter(string_split(regexp_replace(description, '[^a-zA-Z ]', '', 'g'), ' '),
+                                              lambda x: x <> '')) AS word FROM firsts WHERE description IS NOT NULL),
+ranked AS (SELECT language, word, n, row_number() OVER (PARTITION BY language ORDER BY n DESC, word) AS rank
+           FROM (SELECT language, word, count(*) AS n FROM words GROUP BY ALL))
+SELECT r.range::INTEGER AS rank,
+       max({'word': word, 'n': n}) FILTER (WHERE language = 'Python') AS Python,
+       max({'word': word, 'n': n}) FILTER (WHERE language = 'Java') AS Java,
+       max({'word': word, 'n': n}) FILTER (WHERE language = 'Go') AS Go
+FROM range(1, 11) r LEFT JOIN ranked ON ranked.rank = r.range GROUP BY r.range"""

@@ -16,7 +16,8 @@ from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid, running_sum
 from repopulse.operators.folds import rounded_mean_series, running_top_words as fold_top_words
 from repopulse.operators.words import top_k
-from repopulse.plans.common import SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS, tracked_observations
+from repopulse.plans.common import (SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS, sql_rounded_fold,
+                                     tracked_observations)
 from repopulse.sources.tables import observations
 
 
@@ -152,3 +153,25 @@ cum AS (SELECT grid.e, grid.language, w.word, sum(w.n) AS n
 SELECT to_timestamp(e) AS batch_end, language, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
   SELECT *, row_number() OVER (PARTITION BY e, language ORDER BY n DESC, word) AS rank FROM cum)
 WHERE rank <= 10"""
+
+RUNNING_AVG_STARS_ROUNDED_SQL = f"""
+WITH RECURSIVE {SQL_TRACKED_FIRSTS.strip()},
+per AS (SELECT grid.e, grid.language, coalesce(sum(firsts.stargazers_count), 0) AS s,
+               count(firsts.stargazers_count) AS c
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL),
+{sql_rounded_fold("language").strip()}
+SELECT to_timestamp(e) AS batch_end, language, coalesce(m, 0.0) AS mean, n::BIGINT AS n FROM fold"""
+
+MEAN_DRIFT_REPORT_SQL = f"""
+WITH RECURSIVE {SQL_TRACKED_FIRSTS.strip()},
+per AS (SELECT grid.e, grid.language, coalesce(sum(firsts.stargazers_count), 0) AS s,
+               count(firsts.stargazers_count) AS c
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.language = grid.language GROUP BY ALL),
+{sql_rounded_fold("language").strip()},
+stated AS (SELECT e, language, sum(s) OVER w AS s, sum(c) OVER w AS c
+           FROM per WINDOW w AS (PARTITION BY language ORDER BY e)),
+both_ AS (SELECT fold.e, fold.language, coalesce(fold.m, 0.0) AS coded,
+                 CASE WHEN stated.c = 0 THEN 0.0 ELSE {SQL_ROUND1.format(x="stated.s / stated.c")} END AS stated
+          FROM fold JOIN stated USING (e, language))
+SELECT to_timestamp(e) AS batch_end, language, stated, coded, {SQL_ROUND1.format(x="coded - stated")} AS diff
+FROM both_"""

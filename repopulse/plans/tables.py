@@ -35,3 +35,16 @@ def repo_latest_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     return t.select("full_name", "first_seq", "last_seq", "sightings",
                     *[F.col(f"latest.{c}").alias(c) for c in
                       ["language", "observed_at", "pushed_at", "stargazers_count", "description"]])
+
+
+# DuckDB reference SQL for the tables above.
+SEEN_REPOSITORIES_SQL = """
+SELECT full_name, seq AS first_seq, language, observed_at, stargazers_count, description
+FROM observations QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY seq) = 1"""
+
+REPO_LATEST_UPSERT_SQL = """
+SELECT full_name, min(seq) AS first_seq, max(seq) AS last_seq, count(DISTINCT seq) AS sightings,
+       arg_max_null(language, seq) AS language, arg_max_null(observed_at, seq) AS observed_at,
+       arg_max_null(pushed_at, seq) AS pushed_at, arg_max_null(stargazers_count, seq) AS stargazers_count,
+       arg_max_null(description, seq) AS description
+FROM observations GROUP BY full_name"""
