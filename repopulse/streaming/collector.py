@@ -34,8 +34,8 @@ def envelope_lines(pages: DataFrame, items: DataFrame, winners: DataFrame) -> Da
 
 
 class CollectorStreamJob:
-    def __init__(self, spark: SparkSession, work_dir: str, tokens: dict[str, str]):
-        self.spark, self.work, self.tokens = spark, work_dir, tokens
+    def __init__(self, spark: SparkSession, work_dir: str, tokens: dict[str, str], compact_every: int = 50):
+        self.spark, self.work, self.tokens, self.compact_every = spark, work_dir, tokens, compact_every
         self.seen = FirstSightingLog(spark, f"{work_dir}/seen", ["full_name"], ["page_id", "pos"])
 
     def _tracked(self, pages: DataFrame) -> DataFrame:
@@ -54,6 +54,8 @@ class CollectorStreamJob:
         lines = envelope_lines(page_rows, items, self.seen.current())
         (lines.orderBy("page_id").select("value").write.mode("overwrite")
          .text(f"{self.work}/lines/batch_id={batch_id}"))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.seen.compact(batch_id)
         ok.unpersist()
 
     def result(self) -> DataFrame:

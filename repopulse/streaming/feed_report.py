@@ -33,7 +33,7 @@ from repopulse.session import fresh_folder, path_exists
 from repopulse.sinks.tables import read_history, write_history
 from repopulse.sources import feed
 from repopulse.sources.tables import language_catalog, stream_glob, tracked_languages
-from repopulse.streaming.state import FirstSightingLog, read_before, write_batch
+from repopulse.streaming.state import CompactedTable, FirstSightingLog, write_batch
 
 ORDER = ["line_id", "pos"]
 ROW_COLUMNS = ["line_id", "pos", "poll_at", "batch_end", "language", "full_name", "pushed_at",
@@ -56,12 +56,18 @@ class FeedReportJob:
 
     def __init__(self, spark: SparkSession, work_dir: str, languages: list[str] | None,
                  semantics: str = "stated", on_batch: Callable[[DataFrame, int], None] | None = None,
-                 keep_history: bool = True):
+                 keep_history: bool = True, compact_every: int = 50):
         self.spark, self.work, self.languages, self.semantics = spark, work_dir, languages, semantics
-        self.keep_history = keep_history
+        self.keep_history, self.compact_every = keep_history, compact_every
         self.on_batch = on_batch
         self.seen = FirstSightingLog(spark, f"{work_dir}/seen", ["full_name"], ORDER)
         self.batch_first = FirstSightingLog(spark, f"{work_dir}/batch_first", ["batch_end", "full_name"], ORDER)
+        sums = ["repos", "star_sum", "n"]
+        self.total_deltas = CompactedTable(spark, f"{work_dir}/total_deltas", lambda df: df.groupBy("language").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in sums]))
+        self.word_deltas = CompactedTable(spark, f"{work_dir}/word_deltas", lambda df: df.groupBy(
+            "language", "word").agg(F.sum("n").cast("bigint").alias("n")))
+        self.batch_ends = CompactedTable(spark, f"{work_dir}/batches", lambda df: df.distinct())
 
     # Paths of the job's tables.
     def table(self, name: str) -> str:
@@ -82,8 +88,15 @@ class FeedReportJob:
             self._refresh_history(touched)
         if self.on_batch is not None:
             self.on_batch(self.history(), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         lines.unpersist()
 
+    def compact(self, batch_id: int) -> None:
+        """Snapshot every state table up to ``batch_id`` so later reads skip older partitions."""
+        for table in (self.seen, self.batch_first, self.total_deltas, self.word_deltas, self.batch_ends):
+            table.compact(batch_id)
+
     def _write_deltas(self, winners: DataFrame, displaced: DataFrame | None, batch_id: int) -> None:
         signed = winners.withColumn("sign", F.lit(1))
         if displaced is not None:
@@ -104,13 +117,13 @@ class FeedReportJob:
 
     def history(self) -> DataFrame:
         rows = self._rows()
-        ends = read_before(self.spark, self.table("batches"))
+        ends = self.batch_ends.read()
         if self.semantics == "coded":
             return coded_history(rows, ends, ORDER, "poll_at")
         return stated_history(rows, self.languages, ends, ORDER, "poll_at")
 
     def _refresh_history(self, touched) -> None:
-        if read_before(self.spark, self.seen.path) is None:
+        if self.seen.current() is None:
             return
         # History partitions hold whole UTC hours, so refresh every hour from the touched one on.
         hour = "yyyyMMddHH"
@@ -119,13 +132,10 @@ class FeedReportJob:
 
     # Durable counts after the last processed micro-batch.
     def totals(self) -> DataFrame:
-        d = read_before(self.spark, self.table("total_deltas"))
-        return d.groupBy("language").agg(*[F.sum(c).cast("bigint").alias(c) for c in ["repos", "star_sum", "n"]])
+        return self.total_deltas.read()
 
     def word_counts(self) -> DataFrame:
-        d = read_before(self.spark, self.table("word_deltas"))
-        return (d.groupBy("language", "word").agg(F.sum("n").cast("bigint").alias("n"))
-                .where(F.col("n") > 0))
+        return self.word_deltas.read().where(F.col("n") > 0)
 
     def start(self, source: str, checkpoint: str | None = None, available_now: bool = True,
               processing_time: str | None = None, max_files_per_trigger: int | None = None):

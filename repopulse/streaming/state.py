@@ -14,6 +14,59 @@ from repopulse.operators.dedup import earliest_per_key
 from repopulse.session import path_exists
 
 
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of complete snapshots (folders ``upto=K`` with a success marker) under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[5:]))
+    return sorted(out)
+
+
+class CompactedTable:
+    """A ``batch_id``-partitioned table read through its latest snapshot.
+
+    ``compact(k)`` stores the combined state of partitions up to ``k`` as a snapshot; a read
+    before batch N takes the latest snapshot below N plus only the partitions after it, so
+    the cost of reading stops growing with the number of micro-batches. Older partitions
+    stay where they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine):
+        self.spark, self.path, self.combine = spark, path, combine
+        self.snapshot_root = f"{path}_snapshots"
+
+    def read(self, before: int | None = None, snapshot_below: int | None = None) -> DataFrame | None:
+        limit = snapshot_below if snapshot_below is not None else before
+        snaps = [k for k in _snapshots(self.spark, self.snapshot_root) if limit is None or k < limit]
+        base = self.spark.read.parquet(f"{self.snapshot_root}/upto={snaps[-1]}") if snaps else None
+        rows = None
+        if path_exists(self.spark, self.path):
+            rows = self.spark.read.parquet(self.path)
+            if snaps:
+                rows = rows.where(F.col("batch_id") > F.lit(snaps[-1]))
+            if before is not None:
+                rows = rows.where(F.col("batch_id") < F.lit(before))
+            rows = rows.drop("batch_id")
+        if base is None and rows is None:
+            return None
+        parts = [x for x in (base, rows) if x is not None]
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.combine(merged)
+
+    def compact(self, batch_id: int) -> None:
+        # Built from older snapshots only, so re-running a compaction never reads its own output.
+        state = self.read(before=batch_id + 1, snapshot_below=batch_id)
+        if state is not None:
+            state.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={batch_id}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -42,10 +95,13 @@ class FirstSightingLog:
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str]):
         self.spark, self.path, self.key, self.order = spark, path, key, order
+        self.table = CompactedTable(spark, path, lambda df: earliest_per_key(df, key, order))
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        rows = read_before(self.spark, self.path, before)
-        return None if rows is None else earliest_per_key(rows, self.key, self.order)
+        return self.table.read(before)
+
+    def compact(self, batch_id: int) -> None:
+        self.table.compact(batch_id)
 
     def update(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         cand = earliest_per_key(rows, self.key, self.order)

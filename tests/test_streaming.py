@@ -59,11 +59,13 @@ def test_micro_batches_restart_and_one_shot_agree(spark, odd_dir, scratch):
     # First two files, then stop; the rest arrive later and the job resumes from its checkpoint.
     for p in paths[:2]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    job = FeedReportJob(spark, f"{scratch}/work", langs)
+    # Snapshots every two micro-batches, so reads also go through compacted state.
+    job = FeedReportJob(spark, f"{scratch}/work", langs, compact_every=2)
     job.run(source, max_files_per_trigger=1)
     for p in paths[2:]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    resumed = FeedReportJob(spark, f"{scratch}/work", langs).run(source, max_files_per_trigger=1)
+    resumed = FeedReportJob(spark, f"{scratch}/work", langs, compact_every=2).run(source, max_files_per_trigger=1)
+    assert os.path.isdir(f"{scratch}/work/seen_snapshots/upto=1")
 
     one_shot = FeedReportJob(spark, f"{scratch}/once", langs).run(source)
     want = _expected_totals(lines, langs)
@@ -79,7 +81,7 @@ def test_micro_batches_restart_and_one_shot_agree(spark, odd_dir, scratch):
 def test_replayed_micro_batch_changes_nothing(spark, odd_dir, scratch):
     langs = tracked_languages(language_catalog(spark, odd_dir))
     lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
-    job = FeedReportJob(spark, f"{scratch}/work", langs)
+    job = FeedReportJob(spark, f"{scratch}/work", langs, compact_every=1)
     first, second = lines.where(F.col("line_id") % 2 == 0), lines.where(F.col("line_id") % 2 == 1)
     job.process(first, 0)
     job.process(second, 1)
@@ -107,3 +109,16 @@ def test_stream_equals_batch_under_both_semantics(spark, odd_dir):
     stream_c = feed_language_report_coded(spark, odd_dir)
     batch_c = coded_history(every, ends, order, "poll_at").select(*stream_c.columns)
     assert sorted(map(str, stream_c.collect())) == sorted(map(str, batch_c.collect()))
+
+
+def test_compaction_can_be_repeated(spark, odd_dir, scratch):
+    langs = tracked_languages(language_catalog(spark, odd_dir))
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    job = FeedReportJob(spark, f"{scratch}/work", langs, keep_history=False, compact_every=0)
+    job.process(lines.where(F.col("line_id") % 3 == 0), 0)
+    job.process(lines.where(F.col("line_id") % 3 != 0), 1)
+    before = sorted(map(str, job.word_counts().collect()))
+    job.compact(1)
+    job.compact(1)
+    assert sorted(map(str, job.word_counts().collect())) == before
+    assert sorted(map(str, job.seen.current().collect())) == sorted(map(str, job.seen.current(before=2).collect()))
