@@ -122,3 +122,25 @@ def test_compaction_can_be_repeated(spark, odd_dir, scratch):
     job.compact(1)
     assert sorted(map(str, job.word_counts().collect())) == before
     assert sorted(map(str, job.seen.current().collect())) == sorted(map(str, job.seen.current(before=2).collect()))
+
+
+def test_stream_collector_keeps_its_seen_list_across_restarts(spark, odd_dir, scratch):
+    from repopulse.plans.pages import collector_envelopes
+    from repopulse.sources.tables import tracked_tokens
+    from repopulse.streaming.collector import CollectorStreamJob
+
+    pages = pq.read_table(f"{odd_dir}/search_pages.parquet")
+    rows = sorted(pages.to_pylist(), key=lambda p: p["page_id"])
+    source = f"{scratch}/pages"
+    os.makedirs(source)
+    half = len(rows) // 2
+    pq.write_table(pa.Table.from_pylist(rows[:half], schema=pages.schema), f"{source}/part-000.parquet")
+    tokens = tracked_tokens(language_catalog(spark, odd_dir))
+    CollectorStreamJob(spark, f"{scratch}/work", tokens, compact_every=1).run(source)
+    pq.write_table(pa.Table.from_pylist(rows[half:], schema=pages.schema), f"{source}/part-001.parquet")
+    job = CollectorStreamJob(spark, f"{scratch}/work", tokens, compact_every=1).run(source)
+    got = {r.page_id: json.loads(r.value) for r in job.result().collect()}
+    want = {r.page_id: json.loads(r.value) for r in collector_envelopes(spark, odd_dir).collect()}
+    assert got == want
+    lines = spark.read.text(f"{scratch}/work/lines").count()
+    assert lines == len(want)
