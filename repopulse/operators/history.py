@@ -17,6 +17,7 @@ from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid, running_sum
 from repopulse.operators.folds import rounded_mean_series, running_top_words
 from repopulse.operators.words import empty_words, gather_words
+from repopulse.session import materialize
 
 STATED_COLUMNS = ["batch_end", "language", "countrepository", "countoneminutepush",
                   "AverageStar", "Toptenwords"]
@@ -54,7 +55,7 @@ def stated_history(rows: DataFrame, languages: list[str], batch_ends: DataFrame,
     recent push, the true running mean of first-sighting stars rounded once, and the top-k
     words of first sightings so far (an empty list before any word).
     """
-    first = metrics.first_sightings(rows, order, ts, seconds)
+    first = materialize(metrics.first_sightings(rows, order, ts, seconds))
     grid = language_grid(batch_range(batch_ends, seconds), languages)
     run = _running(first, grid, "language")
     slim = rows.select(*order, ts, "language", "full_name", "pushed_at")
@@ -77,7 +78,8 @@ def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts:
     the first batch where it has a word (the result joins on word lists).
     """
     labelled = rows.withColumn("language", route_language("language"))
-    first = metrics.first_sightings(labelled, order, ts, seconds).withColumnRenamed("language", "LanguageName")
+    first = materialize(metrics.first_sightings(labelled, order, ts, seconds)
+                        .withColumnRenamed("language", "LanguageName"))
     grid = language_grid(batch_range(batch_ends, seconds), list(LABEL_ORDER), key="LanguageName")
     run = _running(first, grid, "LanguageName")
     means = rounded_mean_series(run.select("LanguageName", "batch_end", "star_sum", "n"), key="LanguageName")
@@ -90,6 +92,10 @@ def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts:
 
 
 def at_last_batch(history: DataFrame) -> DataFrame:
-    """Rows of the latest batch_end only."""
-    last = history.agg(F.max("batch_end").alias("batch_end"))
-    return history.join(last, "batch_end")
+    """Rows of the latest batch_end only.
+
+    A history holds one row per batch and language, so a single window over it is small,
+    and it avoids evaluating the history twice (once for the maximum, once for the rows).
+    """
+    last = F.max("batch_end").over(Window.partitionBy())
+    return history.withColumn("_last", last).where(F.col("batch_end") == F.col("_last")).drop("_last")

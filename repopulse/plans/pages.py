@@ -9,7 +9,7 @@ from repopulse.functions.numbers import mean1
 from repopulse.operators.dedup import earliest_per_key
 from repopulse.plans.common import SQL_ROUND1, SQL_WORDS
 from repopulse.operators.words import count_words, empty_words, gather_words, top_k
-from repopulse.session import fresh_folder
+from repopulse.session import fresh_folder, materialize
 from repopulse.sinks.text import write_lines
 from repopulse.sources import pages as src
 from repopulse.sources.tables import language_catalog, read_table, tracked_tokens
@@ -59,7 +59,7 @@ def page_language_summary(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     items = src.page_items(ok.drop("language").withColumnRenamed("name", "language")).select(
         "page_id", "pos", F.col("request_language").alias("language"), "full_name",
         "stargazers_count", "description")
-    first = earliest_per_key(items, ["full_name"], ["page_id", "pos"])
+    first = materialize(earliest_per_key(items, ["full_name"], ["page_id", "pos"]))
     stats = first.groupBy("language").agg(
         F.count(F.lit(1)).alias("countrepository"),
         F.sum("stargazers_count").alias("s"), F.count("stargazers_count").alias("c"))

@@ -10,6 +10,7 @@ from repopulse.functions.time import format_utc
 from repopulse.operators.history import at_last_batch
 from repopulse.plans.common import distinct_rows, tracked_observations
 from repopulse.plans.history import coded_language_history, stated_language_history
+from repopulse.session import materialize
 from repopulse.sources.tables import observations
 
 
@@ -20,6 +21,7 @@ def _words_text(words, sep=",", pair=None):
 def _report(history: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Header line, then 'name:count:mean' lines, then 'name:(word,n),...' lines, numbered from 1."""
     spark = history.sparkSession
+    history = materialize(history)
     bounds = history.agg(F.min("batch_end").alias("lo"), F.max("batch_end").alias("hi"))
     header = bounds.select(F.lit(0).alias("section"), F.lit(0).alias("idx"),
                            F.concat_ws(":", (F.unix_seconds("lo") - 60).cast("string"),

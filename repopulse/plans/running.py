@@ -16,6 +16,7 @@ from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid, running_sum
 from repopulse.operators.folds import rounded_mean_series, running_top_words as fold_top_words
 from repopulse.operators.words import top_k
+from repopulse.session import materialize
 from repopulse.plans.common import (SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS, sql_rounded_fold,
                                      tracked_observations)
 from repopulse.sources.tables import observations
@@ -81,7 +82,7 @@ def running_avg_stars_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated and coded running means side by side, with their rounded difference."""
-    t = RunningState(spark, data_dir).totals()
+    t = materialize(RunningState(spark, data_dir).totals())
     stated = t.select("batch_end", "language", mean1("star_sum_total", "n_total").alias("stated"))
     coded = (rounded_mean_series(t.select("language", "batch_end", "star_sum", "n"))
              .select("batch_end", "language", F.col("mean").alias("coded")))

@@ -61,3 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it with its lineage cut.
+
+    Used where several branches of a plan read the same reduced table (first sightings), so
+    the large input is scanned and aggregated once instead of once per branch.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -74,23 +74,28 @@ class FeedReportJob:
         return f"{self.work}/{name}"
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
-        write_batch(feed.feed_rejects(lines), self.table("rejects"), batch_id)
-        stamped = lines.withColumn("batch_end", batch_end("poll_at"))
-        write_batch(stamped.select("batch_end").distinct(), self.table("batches"), batch_id)
-        rows = feed.repo_rows(lines, self.languages).where(F.col("full_name").isNotNull())
-        rows = rows.withColumn("batch_end", batch_end("poll_at")).select(*ROW_COLUMNS)
+        # Parse each line once per micro-batch; every later step reuses the parsed rows.
+        parts = feed.envelope_parts(lines.withColumn("batch_end", batch_end("poll_at"))).persist()
+        write_batch(parts.where(~F.col("valid")).select("line_id", "poll_at", "value"),
+                    self.table("rejects"), batch_id)
+        write_batch(parts.select("batch_end").distinct(), self.table("batches"), batch_id)
+        rows = feed.explode_envelopes(parts, ["line_id", "poll_at", "batch_end"])
+        rows = rows.where(F.col("pos").isNotNull() & F.col("full_name").isNotNull())
+        if self.languages is not None:
+            rows = rows.where(F.col("language").isin(self.languages))
+        rows = rows.select(*ROW_COLUMNS).persist()
         winners, displaced = self.seen.update(rows, batch_id)
         self.batch_first.update(rows, batch_id)
         self._write_deltas(winners, displaced, batch_id)
-        touched = stamped.agg(F.min("batch_end")).first()[0]
+        touched = parts.agg(F.min("batch_end")).first()[0]
         if touched is not None and self.keep_history:
             self._refresh_history(touched)
         if self.on_batch is not None:
             self.on_batch(self.history(), batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
-        lines.unpersist()
+        rows.unpersist()
+        parts.unpersist()
 
     def compact(self, batch_id: int) -> None:
         """Snapshot every state table up to ``batch_id`` so later reads skip older partitions."""
