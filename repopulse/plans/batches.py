@@ -11,6 +11,8 @@ from repopulse.functions.time import batch_end, format_utc, is_recent
 from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid
 from repopulse.operators.words import gather_words, top_k
+from repopulse.session import fresh_folder
+from repopulse.sinks.text import append_log
 from repopulse.plans.common import (SQL_BATCH_END, SQL_FIRST_WORDS, SQL_ROUND1, SQL_TRACKED_FIRSTS,
                                      tracked_observations)
 from repopulse.sources.tables import observations
@@ -87,13 +89,15 @@ def push_series(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[F.coalesce(F.col(f"`{x}`"), F.lit(0)).cast("bigint").alias(x) for x in langs])
 
 
-def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One 'start:end' line per batch, each time as yyyyMMddHHmmss in UTC."""
+def batch_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """One 'start:end' line per batch, each time as yyyyMMddHHmmss in UTC, appended to a run log."""
     obs = observations(spark, data_dir).select(batch_end("observed_at").alias("batch_end"))
     ends = batch_range(obs)
     end_next = F.col("batch_end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(60))
-    return ends.select("batch_end", F.concat_ws(":", format_utc("batch_end", "yyyyMMddHHmmss"),
-                                                format_utc(end_next, "yyyyMMddHHmmss")).alias("line"))
+    lines = ends.select("batch_end", F.concat_ws(":", format_utc("batch_end", "yyyyMMddHHmmss"),
+                                                 format_utc(end_next, "yyyyMMddHHmmss")).alias("line"))
+    append_log(lines.orderBy("batch_end").select("line"), log_path or fresh_folder(spark, "batch-log"))
+    return lines
 
 
 # DuckDB reference SQL for the jobs above.

@@ -88,8 +88,8 @@ def collector_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None
                        "repos", F.array().cast("array<struct<full_name:string,pushed_at:string,"
                                                "stargazers_count:bigint,description:string>>"))),
                        {"ignoreNullFields": "false"}).alias("value")))
-    if out_dir is not None:
-        write_lines(out.orderBy("page_id").select("value"), out_dir)
+    out = materialize(out)
+    write_lines(out.orderBy("page_id").select("value"), out_dir or fresh_folder(spark, "collector-lines"))
     return out
 
 

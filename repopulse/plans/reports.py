@@ -10,7 +10,8 @@ from repopulse.functions.time import format_utc
 from repopulse.operators.history import at_last_batch
 from repopulse.plans.common import distinct_rows, tracked_observations
 from repopulse.plans.history import coded_language_history, stated_language_history
-from repopulse.session import materialize
+from repopulse.session import fresh_folder, materialize
+from repopulse.sinks.text import write_lines, write_single_file
 from repopulse.sources.tables import observations
 
 
@@ -40,15 +41,23 @@ def _report(history: DataFrame, key: str, order: list[str]) -> DataFrame:
     return lines.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 
-def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run report with the stated figures, tracked languages in poll order."""
+def _write_report(spark, lines: DataFrame, path: str | None, name: str) -> DataFrame:
+    lines = materialize(lines)
+    write_single_file(lines.orderBy("line_no").select("line"), path or fresh_folder(spark, name))
+    return lines
+
+
+def report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The run report with the stated figures, tracked languages in poll order, written as one file."""
     _, langs = tracked_observations(spark, data_dir)
-    return _report(stated_language_history(spark, data_dir), "language", langs)
+    return _write_report(spark, _report(stated_language_history(spark, data_dir), "language", langs),
+                         path, "report")
 
 
-def report_lines_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_lines_coded(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The run report with the coded figures, labels in the order Python, Java, Go."""
-    return _report(coded_language_history(spark, data_dir), "LanguageName", list(LABEL_ORDER))
+    return _write_report(spark, _report(coded_language_history(spark, data_dir), "LanguageName",
+                                        list(LABEL_ORDER)), path, "report-coded")
 
 
 def snapshot_bodies(history: DataFrame) -> DataFrame:
@@ -94,9 +103,8 @@ def envelopes(obs: DataFrame) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed lines re-encoded from observations; written as text ordered by poll, then first seq."""
-    env = envelopes(observations(spark, data_dir))
-    if out_dir is not None:
-        env.orderBy("observed_at", "first_seq").select("value").write.mode("overwrite").text(out_dir)
+    env = materialize(envelopes(observations(spark, data_dir)))
+    write_lines(env.orderBy("observed_at", "first_seq").select("value"), out_dir or fresh_folder(spark, "envelopes"))
     return env.select("observed_at", "language", "value")
 
 

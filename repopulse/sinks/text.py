@@ -16,3 +16,12 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_single_file(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a small, ordered set of lines (a report) as one text file."""
     lines.coalesce(1).write.mode(mode).text(path)
+
+
+def append_log(lines: DataFrame, path: str) -> None:
+    """Append ordered lines to a text log: one new part file per call, lines in order.
+
+    ``lines`` must already be sorted; a sorted DataFrame is range-partitioned, and merging
+    its partitions in index order into one file keeps that order.
+    """
+    lines.coalesce(1).write.mode("append").text(path)

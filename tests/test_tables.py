@@ -74,3 +74,22 @@ def test_results_view_is_registered(spark, scratch):
     rows = history.results_view(spark, d).collect()
     assert [r.LanguageName for r in rows] == ["Go", "Java", "Python"]
     assert spark.table("results").count() == 3
+
+
+def test_text_outputs_are_written_in_order(spark, scratch):
+    from repopulse.plans import batches
+    d = land(spark, scratch)
+    log = f"{scratch}/log"
+    batches.batch_log(spark, d, log)
+    batches.batch_log(spark, d, log)
+    appended = [r.value for r in spark.read.text(log).collect()]
+    assert appended[:2] == ["20220401000100:20220401000200", "20220401000200:20220401000300"]
+    assert len(appended) == 4
+    report = f"{scratch}/report"
+    df = reports.report_lines(spark, d, report)
+    assert [r.value for r in spark.read.text(report).collect()] == \
+        [r.line for r in df.orderBy("line_no").collect()]
+    env = f"{scratch}/env"
+    reports.encode_envelopes(spark, d, env)
+    keys = [list(json.loads(r.value))[0] for r in spark.read.text(env).collect()]
+    assert keys[:5] == ["Python", "Java", "Go", "Java", "Python"]
