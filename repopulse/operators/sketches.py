@@ -32,12 +32,20 @@ def reduce_counts(counts: pd.Series, counters: int) -> pd.Series:
 
 def _partition_summaries(group: str, item: str, counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[[group, item]] for b in batches]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True).dropna()
-        for g, sub in rows.groupby(group, sort=False):
-            kept = reduce_counts(sub[item].value_counts(), counters)
+        # Summaries are updated one Arrow batch at a time and cut back whenever they grow past
+        # twice the counter budget, so a task holds O(counters) entries per group, not its rows.
+        acc: dict[str, pd.Series] = {}
+        for b in batches:
+            rows = b[[group, item]].dropna()
+            for g, sub in rows.groupby(group, sort=False):
+                counts = sub[item].value_counts()
+                cur = acc.get(g)
+                cur = counts if cur is None else cur.add(counts, fill_value=0)
+                if len(cur) > 2 * counters:
+                    cur = reduce_counts(cur, counters)
+                acc[g] = cur
+        for g, cur in acc.items():
+            kept = reduce_counts(cur, counters)
             yield pd.DataFrame({group: g, item: kept.index.astype(str), "c": kept.values.astype("int64")})
 
     return summarise

@@ -43,3 +43,17 @@ def test_misra_gries_reduction_bounds_the_undercount():
     for w, c in counts.items():
         est = kept.get(w, 0)
         assert 0 <= c - est <= total / 51
+
+
+def test_heavy_hitters_with_a_tiny_budget_stay_within_bound(spark):
+    from repopulse.operators.sketches import heavy_hitters
+    rng = random.Random(3)
+    words = [("L", f"w{min(int(rng.paretovariate(1.2)), 300)}") for _ in range(20000)]
+    df = spark.createDataFrame(words, "language string, word string").repartition(6)
+    exact = {}
+    for _, w in words:
+        exact[w] = exact.get(w, 0) + 1
+    got = {r.word: r.estimate for r in heavy_hitters(df, "language", "word", counters=50, k=10).collect()}
+    assert len(got) == 10
+    for w, est in got.items():
+        assert 0 <= exact[w] - est <= len(words) / 51
