@@ -77,3 +77,19 @@ def repo_rows(lines: DataFrame, languages: list[str] | None = None) -> DataFrame
     if languages is not None:
         rows = rows.where(F.col("language").isin(languages))
     return rows
+
+
+def read_lines(spark, path: str, streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed lines with the declared schema: a file stream by default, or a table."""
+    from repopulse.schemas import FEED_LINE_SCHEMA
+    if not streaming:
+        return spark.read.schema(FEED_LINE_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def parse_envelopes(lines: DataFrame) -> DataFrame:
+    """Envelopes to flat observation rows (works on a stream as well as on a table)."""
+    return parse_feed(lines)

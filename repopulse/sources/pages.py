@@ -36,3 +36,18 @@ def error_pages(pages: DataFrame) -> DataFrame:
     """Responses that carry no usable items: an error status or a null item list."""
     return pages.where(~F.coalesce(successful(pages), F.lit(False)))
 
+
+
+def read_search_pages(spark, path: str, streaming: bool = False) -> DataFrame:
+    """Landed search responses with the declared schema, as a table or as a file stream."""
+    from repopulse.schemas import SEARCH_PAGE_SCHEMA
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(SEARCH_PAGE_SCHEMA).parquet(path)
+
+
+def project_repo_fields(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Keep only the repository fields the collector passes on (full_name, pushed_at, stars, description)."""
+    from repopulse.schemas import REPO_FIELDS
+    keep = fields or REPO_FIELDS
+    others = [c for c in df.columns if c not in ITEM_FIELDS]
+    return df.select(*others, *keep)

@@ -28,7 +28,6 @@ from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.history import coded_history, stated_history
 from repopulse.operators.words import count_words, top_k
 from repopulse.functions.numbers import mean1
-from repopulse.schemas import FEED_LINE_SCHEMA
 from repopulse.session import fresh_folder, path_exists
 from repopulse.sinks.tables import read_history, write_history
 from repopulse.sources import feed
@@ -41,10 +40,7 @@ ROW_COLUMNS = ["line_id", "pos", "poll_at", "batch_end", "language", "full_name"
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return feed.read_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
 class FeedReportJob:

@@ -109,3 +109,32 @@ def test_description_tokens_match_python(spark, odd_dir):
     for r in sightings.description_tokens(spark, odd_dir).collect():
         cleaned = re.sub("[^a-zA-Z ]", "", rows[r.seq])
         assert r.cleaned == cleaned and list(r.words) == cleaned.split()
+
+
+def test_dashboard_without_any_valid_post(spark, scratch):
+    # Made-up posts for the test: a truncated body, a literal null, and mismatched list lengths.
+    rows = [(1, '{"LanguageName": ["Go"'), (2, "null"),
+            (3, '{"LanguageName": ["Go", "Java"], "countrepository": [1], "countoneminutepush": [1],'
+                ' "AverageStar": [1.0], "Toptenwords": [[]]}')]
+    spark.createDataFrame(rows, "post_id long, body string") \
+        .selectExpr("post_id", "timestamp'2026-03-02 00:00:00' AS received_at", "body") \
+        .write.parquet(f"{scratch}/dashboard_posts.parquet")
+    spark.createDataFrame([(1, "Python", "Python", 1, True), (2, "Java", "Java", 2, True), (3, "Go", "Go", 3, True)],
+                          "lang_id long, name string, search_token string, poll_order int, tracked boolean") \
+        .write.parquet(f"{scratch}/language_catalog.parquet")
+    assert dashboard.latest_snapshot(spark, scratch).count() == 0
+    totals = {r.language: (r.countrepository, r.countoneminutepush, r.AverageStar)
+              for r in dashboard.dashboard_totals(spark, scratch).collect()}
+    assert totals == {"Python": (0, 0, 0.0), "Java": (0, 0, 0.0), "Go": (0, 0, 0.0)}
+    slots = dashboard.dashboard_word_slots(spark, scratch).collect()
+    assert [r.rank for r in slots] == list(range(1, 11)) and all(r.Go is None for r in slots)
+    assert dashboard.dashboard_push_series(spark, scratch).count() == 0
+
+
+def test_feed_ingest_rerun_adds_no_rows(spark, odd_dir, scratch):
+    from repopulse.plans import feed
+    first = feed.feed_ingest(spark, odd_dir, f"{scratch}/ingest").count()
+    again = feed.feed_ingest(spark, odd_dir, f"{scratch}/ingest").count()
+    assert first == again > 0
+    rejects = spark.read.parquet(f"{scratch}/ingest/rejects").count()
+    assert rejects == feed.feed_rejects(spark, odd_dir).count()
