@@ -25,27 +25,58 @@ CODED_COLUMNS = ["batch_end", "LanguageName", "countrepository", "countoneminute
                  "AverageStar", "Toptenwords"]
 
 
-def _word_cumulative(first: DataFrame, key: str) -> DataFrame:
-    per = metrics.batch_word_counts(first, key)
+def _word_cumulative(per_words: DataFrame, key: str) -> DataFrame:
+    """(key, batch_end, word, cum) from per-batch word counts (key, batch_end, word, n)."""
     w = (Window.partitionBy(key, "word").orderBy("batch_end")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per.withColumn("cum", F.sum("n").over(w)).select(key, "batch_end", "word", "cum")
+    return per_words.withColumn("cum", F.sum("n").over(w)).select(key, "batch_end", "word", "cum")
 
 
-def _running(first: DataFrame, grid: DataFrame, key: str) -> DataFrame:
-    per = metrics.sighting_totals(first, key)
-    g = grid.join(per, ["batch_end", key], "left").fillna(0, subset=["new_repos", "star_sum", "n", "recent"])
+def _running(per_totals: DataFrame, grid: DataFrame, key: str) -> DataFrame:
+    g = grid.join(per_totals, ["batch_end", key], "left").fillna(
+        0, subset=["new_repos", "star_sum", "n", "recent"])
     return (g.withColumn("countrepository", running_sum("new_repos", key).cast("bigint"))
             .withColumn("recent_total", running_sum("recent", key).cast("bigint"))
             .withColumn("star_sum_total", running_sum("star_sum", key))
             .withColumn("n_total", running_sum("n", key)))
 
 
-def _word_lists(first: DataFrame, grid: DataFrame, key: str, k: int) -> DataFrame:
-    top = running_top_words(_word_cumulative(first, key), grid, key, k)
+def _word_lists(per_words: DataFrame, grid: DataFrame, key: str, k: int) -> DataFrame:
+    top = running_top_words(_word_cumulative(per_words, key), grid, key, k)
     return gather_words(top, ["batch_end", key], "Toptenwords")
 
 
+def stated_from_batches(per_totals: DataFrame, per_words: DataFrame, pushes: DataFrame,
+                        grid: DataFrame, k: int = 10) -> DataFrame:
+    """Stated history from per-batch aggregates keyed by (batch_end, language).
+
+    ``per_totals``: new_repos, star_sum, n, recent (of first sightings in the batch);
+    ``per_words``: word occurrence counts of those first sightings; ``pushes``: recent
+    repositories of the batch counted once per batch. Their size follows batches x
+    languages (x words), not the number of sightings, so the history can be rebuilt from
+    them cheaply after every micro-batch.
+    """
+    run = _running(per_totals, grid, "language")
+    words = _word_lists(per_words, grid, "language", k)
+    return (run.join(pushes, ["batch_end", "language"], "left")
+            .join(words, ["batch_end", "language"], "left")
+            .select("batch_end", "language", "countrepository",
+                    F.coalesce("pushes", F.lit(0)).cast("bigint").alias("countoneminutepush"),
+                    mean1("star_sum_total", "n_total").alias("AverageStar"),
+                    F.coalesce("Toptenwords", empty_words()).alias("Toptenwords")))
+
+
+def coded_from_batches(per_totals: DataFrame, per_words: DataFrame, grid: DataFrame, k: int = 10) -> DataFrame:
+    """Coded history from per-batch aggregates keyed by (batch_end, LanguageName)."""
+    key = "LanguageName"
+    run = _running(per_totals, grid, key)
+    means = rounded_mean_series(run.select(key, "batch_end", "star_sum", "n"), key=key)
+    words = _word_lists(per_words, grid, key, k)
+    return (run.join(means, ["batch_end", key]).join(words, ["batch_end", key])
+            .select("batch_end", key, "countrepository", F.col("recent_total").alias("countoneminutepush"),
+                    F.col("mean").alias("AverageStar"), "Toptenwords"))
+
+
 def stated_history(rows: DataFrame, languages: list[str], batch_ends: DataFrame,
                    order: list[str], ts: str, k: int = 10, seconds: int = 60) -> DataFrame:
     """History as the report describes it.
@@ -57,16 +88,10 @@ def stated_history(rows: DataFrame, languages: list[str], batch_ends: DataFrame,
     """
     first = materialize(metrics.first_sightings(rows, order, ts, seconds))
     grid = language_grid(batch_range(batch_ends, seconds), languages)
-    run = _running(first, grid, "language")
     slim = rows.select(*order, ts, "language", "full_name", "pushed_at")
     pushes = metrics.recent_per_batch(metrics.batch_firsts(slim, order, ts, seconds))
-    words = _word_lists(first, grid, "language", k)
-    return (run.join(pushes, ["batch_end", "language"], "left")
-            .join(words, ["batch_end", "language"], "left")
-            .select("batch_end", "language", "countrepository",
-                    F.coalesce("pushes", F.lit(0)).cast("bigint").alias("countoneminutepush"),
-                    mean1("star_sum_total", "n_total").alias("AverageStar"),
-                    F.coalesce("Toptenwords", empty_words()).alias("Toptenwords")))
+    return stated_from_batches(metrics.sighting_totals(first), metrics.batch_word_counts(first),
+                               pushes, grid, k)
 
 
 def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts: str,
@@ -81,14 +106,8 @@ def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts:
     first = materialize(metrics.first_sightings(labelled, order, ts, seconds)
                         .withColumnRenamed("language", "LanguageName"))
     grid = language_grid(batch_range(batch_ends, seconds), list(LABEL_ORDER), key="LanguageName")
-    run = _running(first, grid, "LanguageName")
-    means = rounded_mean_series(run.select("LanguageName", "batch_end", "star_sum", "n"), key="LanguageName")
-    words = _word_lists(first, grid, "LanguageName", k)
-    return (run.join(means, ["batch_end", "LanguageName"])
-            .join(words, ["batch_end", "LanguageName"])
-            .select("batch_end", "LanguageName", "countrepository",
-                    F.col("recent_total").alias("countoneminutepush"),
-                    F.col("mean").alias("AverageStar"), "Toptenwords"))
+    return coded_from_batches(metrics.sighting_totals(first, "LanguageName"),
+                              metrics.batch_word_counts(first, "LanguageName"), grid, k)
 
 
 def at_last_batch(history: DataFrame) -> DataFrame:

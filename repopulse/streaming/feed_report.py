@@ -6,15 +6,17 @@ in ``foreachBatch``, for every micro-batch:
 1. writes the lines that are not envelopes to a rejects table;
 2. updates two first-sighting logs over the repository rows: the earliest arrival of
    each repository (line_id, then array position) and its earliest row in each batch;
-3. appends signed deltas (a new first sighting +1, the one it displaces -1) of the
-   per-language totals, star sums and description words; their sums are durable counts;
-4. recomputes the history from the logs and rewrites only the batch_end partitions at or
+3. appends signed deltas (a new first row +1, the row it displaces -1), keyed by batch_end
+   and language: repositories, star sums, recent pushes, and description words;
+4. rebuilds the history from the delta tables, whose size follows batches x languages
+   (x words) rather than the number of repositories, and rewrites only the hours at or
    after the earliest batch this micro-batch touched;
 5. records the batches seen, so quiet batches still get a row.
 
-All writes replace the micro-batch's own partition, so a replayed micro-batch changes
-nothing, and the stream's checkpoint resumes after a stop without counting twice. Late
-lines join the batch of their poll time.
+Every state table is compacted into snapshots every ``compact_every`` micro-batches. All
+writes replace the micro-batch's own partition, so a replayed micro-batch changes nothing,
+and the stream's checkpoint resumes after a stop without counting twice. Late lines join
+the batch of their poll time.
 """
 
 from __future__ import annotations
@@ -25,7 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.time import batch_end, format_utc
-from repopulse.operators.history import coded_history, stated_history
+from repopulse.functions.labels import LABEL_ORDER, route_language
+from repopulse.functions.time import is_recent
+from repopulse.operators.batches import batch_range, language_grid
+from repopulse.operators.history import coded_from_batches, stated_from_batches
 from repopulse.operators.words import count_words, top_k
 from repopulse.functions.numbers import mean1
 from repopulse.session import fresh_folder, path_exists
@@ -54,15 +59,18 @@ class FeedReportJob:
                  semantics: str = "stated", on_batch: Callable[[DataFrame, int], None] | None = None,
                  keep_history: bool = True, compact_every: int = 50):
         self.spark, self.work, self.languages, self.semantics = spark, work_dir, languages, semantics
-        self.keep_history, self.compact_every = keep_history, compact_every
-        self.on_batch = on_batch
+        self.keep_history, self.compact_every, self.on_batch = keep_history, compact_every, on_batch
+        self.key = "LanguageName" if semantics == "coded" else "language"
         self.seen = FirstSightingLog(spark, f"{work_dir}/seen", ["full_name"], ORDER)
         self.batch_first = FirstSightingLog(spark, f"{work_dir}/batch_first", ["batch_end", "full_name"], ORDER)
-        sums = ["repos", "star_sum", "n"]
-        self.total_deltas = CompactedTable(spark, f"{work_dir}/total_deltas", lambda df: df.groupBy("language").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in sums]))
+        k = self.key
+        sums = ["new_repos", "star_sum", "n", "recent"]
+        self.total_deltas = CompactedTable(spark, f"{work_dir}/total_deltas", lambda df: df.groupBy(
+            "batch_end", k).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums]))
         self.word_deltas = CompactedTable(spark, f"{work_dir}/word_deltas", lambda df: df.groupBy(
-            "language", "word").agg(F.sum("n").cast("bigint").alias("n")))
+            "batch_end", k, "word").agg(F.sum("n").cast("bigint").alias("n")))
+        self.push_deltas = CompactedTable(spark, f"{work_dir}/push_deltas", lambda df: df.groupBy(
+            "batch_end", k).agg(F.sum("pushes").cast("bigint").alias("pushes")))
         self.batch_ends = CompactedTable(spark, f"{work_dir}/batches", lambda df: df.distinct())
 
     # Paths of the job's tables.
@@ -80,9 +88,8 @@ class FeedReportJob:
         if self.languages is not None:
             rows = rows.where(F.col("language").isin(self.languages))
         rows = rows.select(*ROW_COLUMNS).persist()
-        winners, displaced = self.seen.update(rows, batch_id)
-        self.batch_first.update(rows, batch_id)
-        self._write_deltas(winners, displaced, batch_id)
+        self._write_first_deltas(*self.seen.update(rows, batch_id), batch_id)
+        self._write_push_deltas(*self.batch_first.update(rows, batch_id), batch_id)
         touched = parts.agg(F.min("batch_end")).first()[0]
         if touched is not None and self.keep_history:
             self._refresh_history(touched)
@@ -95,36 +102,53 @@ class FeedReportJob:
 
     def compact(self, batch_id: int) -> None:
         """Snapshot every state table up to ``batch_id`` so later reads skip older partitions."""
-        for table in (self.seen, self.batch_first, self.total_deltas, self.word_deltas, self.batch_ends):
+        for table in (self.seen, self.batch_first, self.total_deltas, self.word_deltas, self.push_deltas,
+                      self.batch_ends):
             table.compact(batch_id)
 
-    def _write_deltas(self, winners: DataFrame, displaced: DataFrame | None, batch_id: int) -> None:
+    def _signed(self, winners: DataFrame, displaced: DataFrame | None) -> DataFrame:
+        """New first rows count +1, the rows they displace -1, under the job's key."""
         signed = winners.withColumn("sign", F.lit(1))
         if displaced is not None:
             signed = signed.unionByName(displaced.withColumn("sign", F.lit(-1)))
-        totals = signed.groupBy("language").agg(
-            F.sum("sign").cast("bigint").alias("repos"),
-            F.sum(F.col("sign") * F.coalesce("stargazers_count", F.lit(0))).cast("bigint").alias("star_sum"),
-            F.sum(F.when(F.col("stargazers_count").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("n"))
+        label = route_language("language") if self.semantics == "coded" else F.col("language")
+        return signed.withColumn(self.key, label)
+
+    def _write_first_deltas(self, winners: DataFrame, displaced: DataFrame | None, batch_id: int) -> None:
+        signed = self._signed(winners, displaced)
+        sign = F.col("sign")
+        totals = signed.groupBy("batch_end", self.key).agg(
+            F.sum(sign).cast("bigint").alias("new_repos"),
+            F.sum(sign * F.coalesce("stargazers_count", F.lit(0))).cast("bigint").alias("star_sum"),
+            F.sum(F.when(F.col("stargazers_count").isNotNull(), sign).otherwise(0)).cast("bigint").alias("n"),
+            F.sum(F.when(is_recent("pushed_at", "batch_end"), sign).otherwise(0)).cast("bigint").alias("recent"))
         write_batch(totals, self.table("total_deltas"), batch_id)
-        words = (count_words(signed, ["language", "sign"])
-                 .groupBy("language", "word").agg(F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("n")))
+        words = (count_words(signed, ["batch_end", self.key, "sign"])
+                 .groupBy("batch_end", self.key, "word")
+                 .agg(F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("n")))
         write_batch(words, self.table("word_deltas"), batch_id)
 
-    def _rows(self) -> DataFrame:
-        seen = self.seen.current()
-        firsts = self.batch_first.current()
-        return seen if firsts is None else seen.unionByName(firsts)
+    def _write_push_deltas(self, winners: DataFrame, displaced: DataFrame | None, batch_id: int) -> None:
+        signed = self._signed(winners, displaced)
+        pushes = signed.groupBy("batch_end", self.key).agg(
+            F.sum(F.when(is_recent("pushed_at", "batch_end"), F.col("sign")).otherwise(0))
+            .cast("bigint").alias("pushes"))
+        write_batch(pushes, self.table("push_deltas"), batch_id)
 
     def history(self) -> DataFrame:
-        rows = self._rows()
-        ends = self.batch_ends.read()
+        """The history rebuilt from the per-batch delta tables (batches x languages x words)."""
+        ends = batch_range(self.batch_ends.read())
+        per_totals = self.total_deltas.read()
+        per_words = self.word_deltas.read().where(F.col("n") != 0)
         if self.semantics == "coded":
-            return coded_history(rows, ends, ORDER, "poll_at")
-        return stated_history(rows, self.languages, ends, ORDER, "poll_at")
+            grid = language_grid(ends, list(LABEL_ORDER), key=self.key)
+            return coded_from_batches(per_totals, per_words, grid)
+        grid = language_grid(ends, self.languages)
+        pushes = self.push_deltas.read().where(F.col("pushes") != 0)
+        return stated_from_batches(per_totals, per_words, pushes, grid)
 
     def _refresh_history(self, touched) -> None:
-        if self.seen.current() is None:
+        if not path_exists(self.spark, self.table("total_deltas")):
             return
         # History partitions hold whole UTC hours, so refresh every hour from the touched one on.
         hour = "yyyyMMddHH"
@@ -133,10 +157,16 @@ class FeedReportJob:
 
     # Durable counts after the last processed micro-batch.
     def totals(self) -> DataFrame:
-        return self.total_deltas.read()
+        return self.total_deltas.read().groupBy(self.key).agg(
+            F.sum("new_repos").cast("bigint").alias("repos"), F.sum("star_sum").cast("bigint").alias("star_sum"),
+            F.sum("n").cast("bigint").alias("n"))
 
     def word_counts(self) -> DataFrame:
-        return self.word_deltas.read().where(F.col("n") > 0)
+        return (self.word_deltas.read().groupBy(self.key, "word").agg(F.sum("n").cast("bigint").alias("n"))
+                .where(F.col("n") > 0))
+
+    def recent_pushes(self) -> DataFrame:
+        return self.push_deltas.read().where(F.col("pushes") > 0)
 
     def start(self, source: str, checkpoint: str | None = None, available_now: bool = True,
               processing_time: str | None = None, max_files_per_trigger: int | None = None):
@@ -218,6 +248,4 @@ def stream_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def stream_recent_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and tracked language, repositories whose first row in the batch is a recent push."""
-    from repopulse.operators.metrics import recent_per_batch
-    job = _job(spark, data_dir)
-    return recent_per_batch(job.batch_first.current()).select("batch_end", "language", "pushes")
+    return _job(spark, data_dir).recent_pushes().select("batch_end", "language", "pushes")
