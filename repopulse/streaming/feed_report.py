@@ -249,3 +249,9 @@ def stream_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def stream_recent_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and tracked language, repositories whose first row in the batch is a recent push."""
     return _job(spark, data_dir).recent_pushes().select("batch_end", "language", "pushes")
+
+
+def stream_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines the streaming report quarantined because they are not envelopes."""
+    job = _job(spark, data_dir)
+    return spark.read.parquet(job.table("rejects")).select("line_id", "poll_at", "value")

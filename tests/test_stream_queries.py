@@ -63,3 +63,10 @@ def test_stream_seen_and_recent_pushes(spark, odd_dir):
             want[(be, key)] += 1
     got_p = {(r.batch_end, r.language): r.pushes for r in feed_report.stream_recent_pushes(spark, odd_dir).collect()}
     assert got_p == dict(want)
+
+
+def test_stream_rejects_equal_batch_rejects(spark, odd_dir):
+    from repopulse.plans.feed import feed_rejects
+    got = sorted(map(tuple, feed_report.stream_feed_rejects(spark, odd_dir).collect()))
+    want = sorted(map(tuple, feed_rejects(spark, odd_dir).collect()))
+    assert got == want and len(got) > 0
