@@ -37,7 +37,3 @@ def parse_pushed_at(col: Column | str) -> Column:
 def format_utc(ts: Column | str, pattern: str) -> Column:
     """Render an instant with a ``date_format`` pattern as UTC wall-clock time."""
     return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), pattern)
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    return F.unix_seconds(_c(ts))

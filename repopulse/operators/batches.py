@@ -30,7 +30,3 @@ def running_window(key: str = "language") -> Window:
 
 def running_sum(col: str, key: str = "language") -> Column:
     return F.sum(F.col(col)).over(running_window(key))
-
-
-def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.fillna(0, subset=cols)

@@ -19,12 +19,6 @@ from repopulse.operators.folds import rounded_mean_series, running_top_words
 from repopulse.operators.words import empty_words, gather_words
 from repopulse.session import materialize
 
-STATED_COLUMNS = ["batch_end", "language", "countrepository", "countoneminutepush",
-                  "AverageStar", "Toptenwords"]
-CODED_COLUMNS = ["batch_end", "LanguageName", "countrepository", "countoneminutepush",
-                 "AverageStar", "Toptenwords"]
-
-
 def _word_cumulative(per_words: DataFrame, key: str) -> DataFrame:
     """(key, batch_end, word, cum) from per-batch word counts (key, batch_end, word, n)."""
     w = (Window.partitionBy(key, "word").orderBy("batch_end")

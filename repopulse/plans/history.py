@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.functions.labels import LABEL_ORDER
 from repopulse.functions.time import batch_end
 from repopulse.operators.history import at_last_batch, coded_history, stated_history
 from repopulse.plans.common import (SQL_BATCH_END, SQL_CODED_FIRSTS, SQL_FIRST_WORDS, SQL_ROUND1,
@@ -90,9 +89,6 @@ def top_word_slots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
             .select("rank", *[F.col(f"`{x}`").alias(x) for x in langs]))
 
 
-LABELS = list(LABEL_ORDER)
-
-
 # DuckDB reference SQL for the stated history and the final result (brute-force top words).
 OBSERVATION_LANGUAGE_HISTORY_SQL = f"""
 WITH {SQL_TRACKED_FIRSTS.strip()}, {SQL_FIRST_WORDS.strip()},
