@@ -42,7 +42,14 @@ class CompactedTable:
         self.spark, self.path, self.combine = spark, path, combine
         self.snapshot_root = f"{path}_snapshots"
 
-    def read(self, before: int | None = None, snapshot_below: int | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None, snapshot_below: int | None = None,
+             keys: DataFrame | None = None) -> DataFrame | None:
+        """Combined state before ``before``; with ``keys``, only the rows of those keys.
+
+        Restricting by a left semi join before combining keeps a lookup for a micro-batch's
+        keys from shuffling the whole table: the key side is small, so adaptive execution
+        can broadcast it once it has measured its size.
+        """
         limit = snapshot_below if snapshot_below is not None else before
         snaps = [k for k in _snapshots(self.spark, self.snapshot_root) if limit is None or k < limit]
         base = self.spark.read.parquet(f"{self.snapshot_root}/upto={snaps[-1]}") if snaps else None
@@ -58,6 +65,8 @@ class CompactedTable:
             return None
         parts = [x for x in (base, rows) if x is not None]
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if keys is not None:
+            merged = merged.join(keys, keys.columns, "left_semi")
         return self.combine(merged)
 
     def compact(self, batch_id: int) -> None:
@@ -97,15 +106,15 @@ class FirstSightingLog:
         self.spark, self.path, self.key, self.order = spark, path, key, order
         self.table = CompactedTable(spark, path, lambda df: earliest_per_key(df, key, order))
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        return self.table.read(before)
+    def current(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        return self.table.read(before, keys=keys)
 
     def compact(self, batch_id: int) -> None:
         self.table.compact(batch_id)
 
     def update(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         cand = earliest_per_key(rows, self.key, self.order)
-        prev = self.current(before=batch_id)
+        prev = self.current(before=batch_id, keys=cand.select(*self.key))
         if prev is None:
             write_batch(cand, self.path, batch_id)
             return self._written(batch_id), None
