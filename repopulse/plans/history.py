@@ -9,7 +9,7 @@ from repopulse.functions.time import batch_end
 from repopulse.operators.history import at_last_batch, coded_history, stated_history
 from repopulse.plans.common import (SQL_BATCH_END, SQL_CODED_FIRSTS, SQL_FIRST_WORDS, SQL_ROUND1,
                                      SQL_TRACKED_FIRSTS, SQL_WORDS, sql_rounded_fold, tracked_observations)
-from repopulse.session import fresh_folder
+from repopulse.session import fresh_folder, materialize
 from repopulse.sinks.tables import read_history, write_history
 from repopulse.sources.tables import observations
 
@@ -166,3 +166,37 @@ SELECT r.range::INTEGER AS rank,
        max({'word': word, 'n': n}) FILTER (WHERE language = 'Java') AS Java,
        max({'word': word, 'n': n}) FILTER (WHERE language = 'Go') AS Go
 FROM range(1, 11) r LEFT JOIN ranked ON ranked.rank = r.range GROUP BY r.range"""
+
+
+def history_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly view of the stated history, for dashboards that plot one point per hour.
+
+    A batch belongs to the UTC hour in which its minute started (batch_end - 60 s); hour_end
+    closes that hour. Per hour and tracked language: repositories first seen in the hour,
+    recent pushes summed over its batches, and the running total and mean at its last batch.
+    """
+    from pyspark.sql import Window
+    h = materialize(stated_language_history(spark, data_dir))
+    start = F.unix_seconds("batch_end") - F.lit(60)
+    hour_end = F.timestamp_seconds(start - F.pmod(start, F.lit(3600)) + F.lit(3600))
+    g = h.withColumn("hour_end", hour_end).groupBy("hour_end", "language").agg(
+        F.sum("countoneminutepush").cast("bigint").alias("pushes"),
+        F.max_by(F.struct("countrepository", "AverageStar"), "batch_end").alias("last"))
+    before = F.lag("last.countrepository").over(Window.partitionBy("language").orderBy("hour_end"))
+    return g.select("hour_end", "language",
+                    (F.col("last.countrepository") - F.coalesce(before, F.lit(0))).cast("bigint").alias("new_repos"),
+                    "pushes", F.col("last.countrepository").alias("countrepository"),
+                    F.col("last.AverageStar").alias("AverageStar"))
+
+
+HISTORY_HOURLY_ROLLUP_SQL = f"""
+WITH h AS ({OBSERVATION_LANGUAGE_HISTORY_SQL}),
+g AS (SELECT to_timestamp(((epoch(batch_end)::BIGINT - 60) // 3600) * 3600 + 3600) AS hour_end, language,
+             sum(countoneminutepush) AS pushes, arg_max(countrepository, batch_end) AS countrepository,
+             arg_max(AverageStar, batch_end) AS AverageStar
+      FROM h GROUP BY ALL)
+SELECT hour_end, language,
+       (countrepository - coalesce(lag(countrepository) OVER (PARTITION BY language ORDER BY hour_end), 0))::BIGINT
+         AS new_repos,
+       pushes::BIGINT AS pushes, countrepository, AverageStar
+FROM g"""
