@@ -53,3 +53,14 @@ def test_console_output_prints_the_latest_batch(spark, scratch, capsys):
     print_batch(history.coded_language_history(spark, d), 7)
     out = capsys.readouterr().out
     assert "batch 7" in out and "Python" in out and "0.7" in out
+
+
+def test_ties_keep_the_first_ten_words_in_binary_order(spark, scratch):
+    import datetime as dt2
+    # Made-up repository: eleven words, each once, mixing cases so binary order matters.
+    text = "delta Alpha echo bravo Zulu charlie golf foxtrot hotel india juliet"
+    rows = [(1, dt2.datetime(2022, 4, 1, 0, 0, 15), "Python", "t/one", None, 1, text)]
+    d = land(spark, scratch, rows)
+    top = running.top_words(spark, d).orderBy("rank").collect()
+    assert [r.word for r in top] == sorted(text.split())[:10]
+    assert [r.rank for r in top] == list(range(1, 11))

@@ -138,3 +138,16 @@ def test_feed_ingest_rerun_adds_no_rows(spark, odd_dir, scratch):
     assert first == again > 0
     rejects = spark.read.parquet(f"{scratch}/ingest/rejects").count()
     assert rejects == feed.feed_rejects(spark, odd_dir).count()
+
+
+def test_envelopes_round_trip_exactly(spark, odd_dir):
+    from repopulse.sources.feed import parse_feed
+    obs = spark.read.parquet(f"{odd_dir}/observations.parquet").dropDuplicates(["seq"])
+    env = reports.envelopes(obs).withColumnRenamed("observed_at", "poll_at").withColumnRenamed("first_seq", "line_id")
+    parsed = parse_feed(env.select("line_id", "poll_at", "value"))
+    def key(r):
+        return tuple(str(x) for x in (r.observed_at, r.language, r.full_name, r.pushed_at,
+                                      r.stargazers_count, r.description))
+    got = sorted(key(r) for r in parsed.collect())
+    want = sorted(key(r) for r in obs.collect())
+    assert got == want
