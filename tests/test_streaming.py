@@ -144,3 +144,26 @@ def test_stream_collector_keeps_its_seen_list_across_restarts(spark, odd_dir, sc
     assert got == want
     lines = spark.read.text(f"{scratch}/work/lines").count()
     assert lines == len(want)
+
+
+def test_stream_on_the_hand_worked_scenario(spark, scratch):
+    import datetime as dt
+
+    from repopulse.plans.reports import envelopes
+    from repopulse.schemas import OBSERVATION_SCHEMA
+    from tests.golden import ROWS
+
+    obs = spark.createDataFrame(ROWS, OBSERVATION_SCHEMA)
+    lines = (envelopes(obs).select(F.col("first_seq").alias("line_id"), F.col("observed_at").alias("poll_at"),
+                                   F.col("observed_at").alias("received_at"), "value"))
+    # An empty Java envelope in the second batch, as a quiet poll sends it.
+    empty = spark.createDataFrame([(100, dt.datetime(2022, 4, 1, 0, 1, 15), '{"Java": []}')],
+                                  "line_id long, poll_at timestamp, value string") \
+        .selectExpr("line_id", "poll_at", "poll_at AS received_at", "value")
+    job = FeedReportJob(spark, f"{scratch}/work", ["Python", "Java", "Go"])
+    job.process(lines.unionByName(empty), 0)
+    h = {(r.batch_end, r.language): r for r in spark.read.parquet(f"{scratch}/work/history").collect()}
+    b1, b2 = dt.datetime(2022, 4, 1, 0, 1), dt.datetime(2022, 4, 1, 0, 2)
+    assert [(h[(b2, x)].countrepository, h[(b2, x)].countoneminutepush, h[(b2, x)].AverageStar)
+            for x in ("Go", "Java", "Python")] == [(2, 0, 3.5), (1, 0, 5.0), (4, 2, 0.8)]
+    assert (h[(b1, "Python")].countrepository, h[(b1, "Python")].AverageStar) == (3, 0.3)
