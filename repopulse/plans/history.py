@@ -45,9 +45,37 @@ def observation_language_history_coded(spark: SparkSession, data_dir: str) -> Da
     return coded_language_history(spark, data_dir)
 
 
-def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final per-language result (stated): the history at its last batch."""
-    return at_last_batch(stated_language_history(spark, data_dir)).drop("batch_end")
+def language_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Final per-language result (stated): the history's row at its last batch.
+
+    Computed directly rather than by building every batch's row: totals, mean and top words
+    over all first sightings, and recent pushes of the last batch only. The last batch's
+    bounds are one scalar, so that read becomes a time-range filter pushed into the scan.
+    """
+    from repopulse.operators import metrics
+    from repopulse.operators.words import count_words, empty_words, gather_words, top_k
+    from repopulse.functions.numbers import mean1
+    obs, langs = tracked_observations(spark, data_dir)
+    last = (observations(spark, data_dir).agg(F.max(batch_end("observed_at"))).first()[0])
+    first = materialize(metrics.first_sightings(obs, ["seq"]))
+    stats = first.groupBy("language").agg(
+        F.count(F.lit(1)).alias("countrepository"),
+        F.sum("stargazers_count").alias("s"), F.count("stargazers_count").alias("c"))
+    words = gather_words(top_k(count_words(first, ["language"]), ["language"], k), ["language"], "Toptenwords")
+    names = spark.createDataFrame([(x,) for x in langs], "language string")
+    if last is None:
+        pushes = spark.createDataFrame([], "language string, pushes bigint")
+    else:
+        window_start = F.lit(last) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(60))
+        recent_rows = obs.where((F.col("observed_at") >= window_start) & (F.col("observed_at") < F.lit(last)))
+        slim = recent_rows.select("seq", "observed_at", "language", "full_name", "pushed_at")
+        pushes = metrics.recent_per_batch(metrics.batch_firsts(slim, ["seq"])).drop("batch_end")
+    return (names.join(stats, "language", "left").join(pushes, "language", "left")
+            .join(words, "language", "left")
+            .select("language", F.coalesce("countrepository", F.lit(0)).cast("bigint").alias("countrepository"),
+                    F.coalesce("pushes", F.lit(0)).cast("bigint").alias("countoneminutepush"),
+                    mean1(F.coalesce("s", F.lit(0)), F.coalesce("c", F.lit(0))).alias("AverageStar"),
+                    F.coalesce("Toptenwords", empty_words()).alias("Toptenwords")))
 
 
 def language_summary_coded(spark: SparkSession, data_dir: str) -> DataFrame:
