@@ -29,8 +29,8 @@ SIMILAR = 0.8
 DIFFER = (1 + SIMILAR) / (1 - SIMILAR)
 
 SKETCH_WORDS = 8  # of 64 bits
-# Members of a group that are compared with all others of it in one pass.
-PIVOTS = 64
+# Members of a group that are compared with the others in the first turn; each turn takes eight times as many.
+PIVOTS = 2
 # Ids sent to every executor, at most; beyond that they are joined by a shuffle.
 SENT_IDS = 1_000_000
 
@@ -171,8 +171,13 @@ SET_FIELDS = T.StructType([T.StructField("node", T.LongType()),
                            T.StructField("shingles", T.ArrayType(T.LongType(), False))])
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar by their shingle sets."""
+def verified(pairs: DataFrame, traits: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar: by their sketches first, then by their shingles."""
+    for side in ("a", "b"):
+        pairs = pairs.join(traits.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                         F.col("sketch").alias(f"sketch_{side}")), side)
+    distance = F.expr("aggregate(zip_with(sketch_a, sketch_b, (p, q) -> bit_count(p ^ q)), 0, (n, d) -> n + d)")
+    pairs = pairs.where(distance * DIFFER <= F.col("n_a") + F.col("n_b") + 1e-6).select("a", "b")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -183,51 +188,57 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_nodes(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
     """Component of every node that has a similar one, as (node, component).
 
-    First each node is compared with the smallest node that it shares a part with. Groups in
-    which that leaves more than one component are gone through again: every member outside the
-    group's largest component is compared with all members of other components.
+    Nodes that share a part form a group. In each turn some members of every group, the pivots,
+    are compared with all its members in other components. The first few pivots join most of a
+    group into one component, whose members need no comparison among themselves; turns go on,
+    with more pivots each, until all members outside a group's largest component were pivots.
     """
-    spark = docs.sparkSession
     within = Window.partitionBy("part")
     shared = (docs.select(F.col(text).alias("text")).mapInArrow(_part_batches, "part long, node long")
               .withColumns({"least": F.min("node").over(within), "most": F.max("node").over(within)})
-              .where("least < most").select("part", "node", "least"))
+              .where("least < most").select("part", "node"))
     shared = staged(shared, "parts")
 
-    candidates = shared.select("node").distinct()
-    chosen = staged(nodes.join(candidates, "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
-                    .select("row_key"), "rows")
-    chosen = F.broadcast(chosen) if chosen.count() <= SENT_IDS else chosen
-    rows = docs.select(F.col(text).alias("text"), row_key(docs, text).alias("row_key")).join(chosen, "row_key", "left_semi")
+    chosen = nodes.join(shared.select("node").distinct(), "node").groupBy("node").agg(
+        F.min_by(F.struct("row_key", "n_shingles", "sketch"), "row_key").alias("row"))
+    traits = staged(chosen.select("node", "row.*"), "traits")
+    rows = traits.select("row_key")
+    rows = F.broadcast(rows) if traits.count() <= SENT_IDS else rows
+    rows = (docs.select(F.col(text).alias("text"), row_key(docs, text).alias("row_key"))
+            .join(rows, "row_key", "left_semi"))
     sets = staged(annotate(rows, "text", SET_FIELDS, set_texts, []), "sets")
-
-    pairs = (shared.where("least < node").groupBy("node").agg(F.min("least").alias("a"))
-             .select("a", F.col("node").alias("b")))
-    edges = staged(verified(pairs, sets), "similar")
-    found = staged(components(edges), "found")
-    traits = nodes.select("node", "n_shingles", "sketch").dropDuplicates(["node"]).join(candidates, "node", "left_semi")
-    traits = staged(traits, "traits")
-
-    labelled = shared.select("part", "node").distinct().join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    counts = labelled.groupBy("part", "component").agg(F.count("*").alias("n"))
-    largest = (counts.groupBy("part").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                                          F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("part", "largest"))
-    open_ = staged(labelled.join(largest, "part").join(traits, "node"), "open")
-    outside = staged(open_.where("component <> largest").withColumn(
-        "turn", F.floor((F.row_number().over(within.orderBy("node")) - 1) / PIVOTS)), "outside")
-    last = outside.agg(F.max("turn")).first()[0]
-    distance = F.expr("aggregate(zip_with(x.sketch, y.sketch, (p, q) -> bit_count(p ^ q)), 0, (n, d) -> n + d)")
-    for turn in range(-1 if last is None else int(last) + 1):
-        x, y = outside.where(F.col("turn") == turn).alias("x"), open_.alias("y")
-        sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
+    members = staged(shared.distinct().join(traits.select("node", "n_shingles"), "node"), "members")
+
+    edges = found = done = None
+    pivots = PIVOTS
+    while True:
+        open_ = members.withColumn("component", F.col("node"))
+        if found is not None:
+            open_ = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        counts = open_.groupBy("part", "component").agg(F.count("*").alias("n"))
+        groups = (counts.groupBy("part").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                             F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high").select("part", "largest"))
+        open_ = staged(open_.join(groups, "part"), "open")
+        outside = open_.where("component <> largest")
+        if done is not None:
+            outside = outside.join(done, ["part", "node"], "left_anti")
+        outside = staged(outside.withColumn("nth", F.row_number().over(within.orderBy("node")))
+                         .where(F.col("nth") <= pivots), "pivots")
+        if outside.isEmpty():
+            return components(members.selectExpr("node AS a", "node AS b").limit(0)) if found is None else found
+        x, y = outside.alias("x"), open_.alias("y")
+        sizes = [F.col("x.n_shingles"), F.col("y.n_shingles")]
         near = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.component") != F.col("y.component"))
-                      & (F.greatest("x.n_shingles", "y.n_shingles") * SIMILAR <= F.least("x.n_shingles", "y.n_shingles") + 1e-9)
-                      & (distance * DIFFER <= sizes + 1e-9))
+                      & (F.greatest(*sizes) * SIMILAR <= F.least(*sizes) + 1e-6))
         near = near.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        edges = edges.unionByName(staged(verified(near, sets), "similar"))
-    return components(edges) if last is not None else found
+        new = staged(verified(near, traits, sets), "similar")
+        if not new.isEmpty():
+            edges = new if edges is None else edges.unionByName(new)
+            found = staged(components(edges), "found")
+        turn = outside.select("part", "node")
+        done = turn if done is None else done.unionByName(turn)
+        pivots *= 8
 
 
 def row_key(docs: DataFrame, text: str) -> F.Column:
