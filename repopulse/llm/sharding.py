@@ -15,6 +15,7 @@ from repopulse.llm.staging import documents, staged
 
 # Bytes a stored row needs besides its text.
 ROW_OVERHEAD = 16
+SHARDS = 40
 
 
 def balanced_shards(rows: DataFrame, size: str, order: list[str], shards: int) -> DataFrame:
@@ -63,13 +64,18 @@ def shard_rows(docs: DataFrame) -> DataFrame:
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("content"))
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """All documents in 40 shards of near-equal bytes.
+def shard_list(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Shard and slot of every row of ``docs`` (doc_id, text), in shards of near-equal bytes.
 
     The order is by content key, then id: equal texts are neighbours and shards are otherwise
     shuffled. A null text has no bytes. ``grown_shard`` is null, because a cut by bytes moves
     rows between shards when their number changes.
     """
-    placed = balanced_shards(shard_rows(documents(spark, data_dir)), "size", ["content", "doc_id"], shards)
+    placed = balanced_shards(shard_rows(docs), "size", ["content", "doc_id"], shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in shards of near-equal bytes."""
+    return shard_list(documents(spark, data_dir))
