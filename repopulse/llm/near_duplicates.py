@@ -33,6 +33,9 @@ SKETCH_WORDS = 8  # of 64 bits
 PIVOTS = 2
 # Ids sent to every executor, at most; beyond that they are joined by a shuffle.
 SENT_IDS = 1_000_000
+# Texts that are looked at for common shingles, about; and one text in how many makes a shingle common.
+SAMPLE = 20_000
+COMMON = 1_000
 
 
 def shingle_sets(s: ts.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +93,21 @@ def describe_texts(texts: pa.Array) -> list:
             pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(flat.ravel()))]
 
 
-def parts(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def parts(runs: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts by which similar texts find each other, and the text of each key.
 
     Texts whose larger size has ``b`` binary digits use 2^(b - 2) parts. Similar texts differ in
     fewer parts than that, ``d`` at most, so of any ranking of parts by content the first d + 1 of
-    both have one in common. Parts with most shingles rank first. Where too few parts have any,
+    both have one in common. Parts with most shingles that aren't ``common`` (sorted) rank first, so
+    texts don't meet just because both hold a widespread passage. Where too few parts have any,
     the text is divided once more by another hash, and so is every text similar to it that shares
     only parts without shingles.
     """
     sizes = np.diff(bounds)
     digits = np.frexp(sizes.astype(float))[1]
+    rare = np.ones(len(runs), dtype=bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, runs), len(common) - 1)] != runs
     keys, owners = [], []
     for more in (0, 1):
         # A partner may be larger and lie in the next band.
@@ -114,20 +121,19 @@ def parts(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             n = sizes[left]
             first = np.cumsum(n) - n
             text = np.repeat(np.arange(len(left)), n)
-            own = ts.mix(runs[np.arange(n.sum()) - np.repeat(first - bounds[left], n)] + np.uint64(101 * salt + 7))
-            if salt:
-                own = own[np.lexsort((own, text))]
-            else:
-                order = np.lexsort((own, text))
-                own = own[order]
+            at = np.arange(n.sum()) - np.repeat(first - bounds[left], n)
+            own = ts.mix(runs[at] + np.uint64(101 * salt + 7))
+            order = np.lexsort((own, text))
+            own, own_rare = own[order], rare[at][order]
             part = (own >> (np.uint64(64) - (band[left] - 2).astype(np.uint64))[text]).astype(np.int64)
             begin = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (text[1:] != text[:-1]))))
             value = np.bitwise_xor.reduceat(ts.mix(own), begin)
             filled = np.diff(np.concatenate((begin, [len(own)])))
+            distinct = np.add.reduceat(own_rare.astype(np.int64), begin)
             holder = text[begin]
             key = ts.mix(value ^ ts.mix((part[begin] * 64 + band[left][holder]).astype(np.uint64)
                                         * np.uint64(64) + np.uint64(salt)))
-            order = np.lexsort((key, -filled, holder))
+            order = np.lexsort((key, -filled, -distinct, holder))
             holder, key = holder[order], key[order]
             start = np.searchsorted(holder, np.arange(len(left)))
             rank = np.arange(len(holder)) - start[holder]
@@ -140,7 +146,28 @@ def parts(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _part_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, n): texts that hold each shingle."""
+    for batch in batches:
+        for s in ts.slices(batch.column("text")):
+            shingle, n = np.unique(shingle_sets(s)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+
+def common_shingles(docs: DataFrame, nodes: DataFrame, text: str) -> np.ndarray:
+    """Shingles that at least one text in ``COMMON`` holds, by a sample of about ``SAMPLE`` texts.
+
+    There are at most ``COMMON`` times as many as a text has on average, however large the table.
+    They only decide which parts are looked at first, never which texts are similar.
+    """
+    part = min(1.0, SAMPLE / max(1, nodes.count()))
+    chosen = F.pmod(row_key(docs, text), F.lit(1 << 20)) < int(part * (1 << 20))
+    counts = (docs.where(chosen).select(F.col(text).alias("text")).mapInArrow(_shingle_counts, "shingle long, n long")
+              .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(4, SAMPLE * part // COMMON)))
+    return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def _part_batches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(part, node) rows; a node that a batch holds several times is sent once."""
     for batch in batches:
         seen = np.zeros(0, dtype=np.uint64)
@@ -152,7 +179,7 @@ def _part_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new[first] = ~np.isin(nodes[first], seen)
             seen = np.union1d(seen, nodes)
             keep = np.repeat(new, np.diff(bounds))
-            key, owner = parts(runs[keep], np.concatenate(([0], np.cumsum(np.diff(bounds)[new]))))
+            key, owner = parts(runs[keep], np.concatenate(([0], np.cumsum(np.diff(bounds)[new]))), common)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(nodes[new][owner].view(np.int64))],
                                              ["part", "node"])
 
@@ -194,7 +221,9 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
     with more pivots each, until all members outside a group's largest component were pivots.
     """
     within = Window.partitionBy("part")
-    shared = (docs.select(F.col(text).alias("text")).mapInArrow(_part_batches, "part long, node long")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, nodes, text))
+    shared = (docs.select(F.col(text).alias("text"))
+              .mapInArrow(lambda batches: _part_batches(batches, common.value), "part long, node long")
               .withColumns({"least": F.min("node").over(within), "most": F.max("node").over(within)})
               .where("least < most").select("part", "node"))
     shared = staged(shared, "parts")
