@@ -1,5 +1,7 @@
 """Batch assignment, push ages and UTC formatting."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,10 +32,26 @@ def is_recent(pushed_at: Column | str, as_of: Column | str, seconds: int = BATCH
 
 
 def parse_pushed_at(col: Column | str) -> Column:
-    """ISO-8601 date-time with ``Z`` or an offset to an instant; anything else null."""
-    return F.try_to_timestamp(_c(col), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][.S]XXX"))
+    """ISO-8601 date-time with ``Z`` or an offset to an instant; anything else null.
+
+    Seconds may be missing, and offsets may be written ``+02:00``, ``+0200`` or ``+02``.
+    """
+    text = _c(col)
+    zoned = text.rlike(r"T[0-9:.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    return F.when(zoned, F.try_to_timestamp(
+        text, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][.SSS][.S][XXX][XX][X]")))
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:
-    """Render an instant with a ``date_format`` pattern as UTC wall-clock time."""
-    return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), pattern)
+    """Render an instant as UTC wall-clock time; ``pattern`` may use yyyy, MM, dd, HH, mm and ss.
+
+    Computed from epoch seconds: a session's time zone would shift hours that its clock skips.
+    """
+    seconds = F.unix_seconds(_c(ts))
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    clock = F.pmod(seconds, F.lit(86400))
+    fields = {"yyyy": F.substring(day, 1, 4), "MM": F.substring(day, 6, 2), "dd": F.substring(day, 9, 2)}
+    for name, size, most in (("HH", 3600, 24), ("mm", 60, 60), ("ss", 1, 60)):
+        fields[name] = F.lpad((F.floor(clock / size) % most).cast("string"), 2, "0")
+    parts = re.split("(yyyy|MM|dd|HH|mm|ss)", pattern.replace("'", ""))
+    return F.concat(*[fields.get(p, F.lit(p)) for p in parts if p])

@@ -31,12 +31,12 @@ def merge_rounded_mean(state: tuple[float, int] | None, batch_sum: int, batch_co
     """
     if batch_count <= 0:
         return state
-    b = round(batch_sum / batch_count, 1)
+    parts = [(round(batch_sum / batch_count, 1), batch_count)]
     if state is None:
-        return (b, batch_count)
-    m, n = state
-    total = round(float(m) * int(n), 1) + round(float(b) * int(batch_count), 1)
-    return (round(total / (n + batch_count), 1), n + batch_count)
+        return parts[0]
+    parts.insert(0, state)
+    seen = sum(count for _, count in parts)
+    return round(sum(round(mean * count, 1) for mean, count in parts) / seen, 1), seen
 
 
 def fold_rounded_means(batches: Iterable[tuple[object, int, int]]):

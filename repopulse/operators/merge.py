@@ -5,8 +5,8 @@ kept in a form where merging is idempotent and order-independent:
 
 * the seen table keeps, per key, the row with the lowest order; a merge writes a new
   version folder holding min(current, batch), so merging a batch twice changes nothing;
-* the latest-state table keeps one partial state per batch_end partition, written with
-  dynamic partition overwrite; reading it combines the partitions per key.
+* the latest-state table keeps every distinct sighting, in hourly partitions merged by
+  order value; reading it combines them per key.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.functions.time import format_utc
 from repopulse.operators.dedup import earliest_per_key
+from repopulse.sinks.tables import merge_rows
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -54,24 +56,20 @@ def merge_earliest(spark: SparkSession, root: str, batch: DataFrame, key: list[s
     return nxt
 
 
-def latest_partials(batch: DataFrame, key: str = "full_name", order: str = "seq") -> DataFrame:
-    """Per (batch_end, key): first and last order value, distinct sightings, and the latest row."""
-    rest = [c for c in batch.columns if c not in (key, order, "batch_end")]
-    return batch.groupBy("batch_end", key).agg(
-        F.min(order).alias("first_seq"), F.max(order).alias("last_seq"),
-        F.count_distinct(order).alias("sightings"),
-        F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("latest"))
+def merge_latest(batch: DataFrame, root: str, order: str = "seq") -> None:
+    """Merge a batch's sightings; one that is already stored replaces itself.
 
-
-def merge_latest(batch: DataFrame, root: str) -> None:
-    """Upsert a batch's partial states; a batch_end merged again replaces its own partition."""
-    (latest_partials(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_end").parquet(root))
+    Sightings are kept apart, by hour, because counts of several merges can't be added up when a
+    row arrives in more than one of them.
+    """
+    rows = batch.dropDuplicates([order]).withColumn("hour", format_utc("batch_end", "yyyyMMddHH"))
+    merge_rows(rows, root, "hour", [order])
 
 
-def read_latest(spark: SparkSession, root: str, key: str = "full_name") -> DataFrame:
-    """Combine the per-batch partial states into one row per key; the highest order wins."""
-    parts = spark.read.parquet(root)
-    return parts.groupBy(key).agg(
-        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
-        F.sum("sightings").cast("bigint").alias("sightings"), F.max("latest").alias("latest"))
+def read_latest(spark: SparkSession, root: str, key: str = "full_name", order: str = "seq") -> DataFrame:
+    """One row per key: first and last order value, distinct sightings, and the latest row."""
+    rows = spark.read.parquet(root)
+    rest = [c for c in rows.columns if c not in (key, order, "batch_end", "hour")]
+    return rows.groupBy(key).agg(
+        F.min(order).alias("first_seq"), F.max(order).alias("last_seq"), F.count(order).alias("sightings"),
+        F.max(F.struct(order, *rest)).alias("latest"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.time import batch_end
+from repopulse.functions.time import batch_end, format_utc
 from repopulse.session import fresh_folder
-from repopulse.sinks.tables import write_partition
+from repopulse.sinks.tables import merge_rows
 from repopulse.sources import feed
 from repopulse.sources.tables import read_table
 
@@ -17,19 +17,19 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Land parsed rows and rejected lines under ``out_dir``, partitioned by batch.
+    """Merge parsed rows and rejected lines into the tables under ``out_dir``.
 
-    Both tables are partitioned by the poll's batch_end and written with dynamic partition
-    overwrite, so re-running over the same lines replaces rows instead of adding them.
+    Both are partitioned by the UTC hour of the poll and keyed by line, so late lines join what is
+    stored and lines ingested again replace themselves.
     """
-    lines = lines.withColumn("batch_end", batch_end("poll_at"))
+    lines = lines.withColumn("poll_hour", format_utc("poll_at", "yyyyMMddHH"))
     rows_path, rejects_path = f"{out_dir}/observations", f"{out_dir}/rejects"
-    parsed = feed.explode_envelopes(feed.envelope_parts(lines), ["line_id", "poll_at", "batch_end"])
-    write_partition(parsed.select("line_id", "pos", F.col("poll_at").alias("observed_at"), "language",
-                                  "full_name", "pushed_at", "stargazers_count", "description", "batch_end"),
-                    rows_path, "batch_end")
-    rejects = feed.envelope_parts(lines).where(~F.col("valid")).select("line_id", "poll_at", "value", "batch_end")
-    write_partition(rejects, rejects_path, "batch_end")
+    parsed = feed.explode_envelopes(feed.envelope_parts(lines), ["line_id", "poll_at", "poll_hour"])
+    merge_rows(parsed.select("line_id", "pos", F.col("poll_at").alias("observed_at"), "language",
+                             "full_name", "pushed_at", "stargazers_count", "description", "poll_hour"),
+               rows_path, "poll_hour", ["line_id"])
+    rejects = feed.envelope_parts(lines).where(~F.col("valid")).select("line_id", "poll_at", "value", "poll_hour")
+    merge_rows(rejects, rejects_path, "poll_hour", ["line_id"])
     return rows_path, rejects_path
 
 

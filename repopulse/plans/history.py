@@ -56,7 +56,7 @@ def language_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     from repopulse.operators.words import count_words, empty_words, gather_words, top_k
     from repopulse.functions.numbers import mean1
     obs, langs = tracked_observations(spark, data_dir)
-    last = (observations(spark, data_dir).agg(F.max(batch_end("observed_at"))).first()[0])
+    last = observations(spark, data_dir).agg(F.max(F.unix_seconds(batch_end("observed_at")))).first()[0]
     first = materialize(metrics.first_sightings(obs, ["seq"]))
     stats = first.groupBy("language").agg(
         F.count(F.lit(1)).alias("countrepository"),
@@ -66,8 +66,9 @@ def language_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     if last is None:
         pushes = spark.createDataFrame([], "language string, pushes bigint")
     else:
-        window_start = F.lit(last) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(60))
-        recent_rows = obs.where((F.col("observed_at") >= window_start) & (F.col("observed_at") < F.lit(last)))
+        # Epoch seconds, since a local datetime is ambiguous when clocks change.
+        recent_rows = obs.where((F.col("observed_at") >= F.timestamp_seconds(F.lit(last - 60)))
+                                & (F.col("observed_at") < F.timestamp_seconds(F.lit(last))))
         slim = recent_rows.select("seq", "observed_at", "language", "full_name", "pushed_at")
         pushes = metrics.recent_per_batch(metrics.batch_firsts(slim, ["seq"])).drop("batch_end")
     return (names.join(stats, "language", "left").join(pushes, "language", "left")

@@ -27,13 +27,19 @@ class RunningState:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         obs, self.languages = tracked_observations(spark, data_dir)
-        self.first = metrics.first_sightings(obs, ["seq"])
+        self.observations = obs
         ends = observations(spark, data_dir).select(batch_end("observed_at").alias("batch_end"))
         self.grid = language_grid(batch_range(ends), self.languages)
 
+    @property
+    def first(self) -> DataFrame:
+        """First sightings with all their columns."""
+        return metrics.first_sightings(self.observations, ["seq"])
+
     def totals(self) -> DataFrame:
         """Grid rows with per-batch sums and their running totals."""
-        per = metrics.sighting_totals(self.first)
+        # Descriptions are long and not part of any total.
+        per = metrics.sighting_totals(metrics.first_sightings(self.observations.drop("description"), ["seq"]))
         g = self.grid.join(per, ["batch_end", "language"], "left").fillna(
             0, subset=["new_repos", "star_sum", "n", "recent"])
         return (g.withColumn("total", running_sum("new_repos"))

@@ -1,23 +1,21 @@
-"""Print the result table and the four running states after a batch."""
+"""Print the result and the running states after a batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from repopulse.operators.history import at_last_batch
 
 
-def print_batch(history: DataFrame, batch_id: int, width: int = 20) -> None:
-    """Show the latest batch's result rows, then each running state on its own.
+def print_batch(history: DataFrame, batch_id: int) -> None:
+    """Print every row of the latest batch, then each running state by language.
 
-    Only the latest batch's few rows (one per language) reach the driver.
+    The latest batch has one row per language, and only those reach the driver.
     """
-    latest = at_last_batch(history).orderBy(history.columns[1])
     key = history.columns[1]
-    print(f"----------- batch {batch_id} -----------")
-    latest.drop("batch_end").show(width, truncate=False)
-    for col in ["countrepository", "countoneminutepush", "AverageStar"]:
-        latest.select(key, col).show(width, truncate=False)
-    latest.select(key, F.transform("Toptenwords", lambda w: F.struct(w["word"], w["n"])).alias("Toptenwords")) \
-        .show(width, truncate=False)
+    rows = sorted(at_last_batch(history).collect(), key=lambda row: row[key])
+    print(f"batch {batch_id}, {len(rows)} languages")
+    for row in rows:
+        print("  " + ", ".join(f"{name}={value}" for name, value in row.asDict(recursive=True).items()))
+    for state in ("countrepository", "countoneminutepush", "AverageStar", "Toptenwords"):
+        print(f"{state}: " + ", ".join(f"{row[key]}={row.asDict(recursive=True)[state]}" for row in rows))

@@ -1,28 +1,62 @@
-"""Idempotent table writes: re-running a key's rows replaces them instead of adding more."""
+"""Partitioned tables that are maintained by key.
+
+Partitions are replaced as a whole, so a write first combines the stored rows of the partitions
+it touches with the new ones. Rows that arrive late or again then change only their own keys.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.functions.time import format_utc
+from repopulse.session import materialize, path_exists
+
+
+def declare_table(rows: DataFrame, path: str, partition: str) -> None:
+    """Make sure that the table can be read, also while it has no rows.
+
+    A write of no rows to a partitioned table leaves no file that tells its columns; an empty
+    file in the partition for nulls does.
+    """
+    folder = f"{path}/{partition}=__HIVE_DEFAULT_PARTITION__"
+    if not path_exists(rows.sparkSession, folder):
+        rows.drop(partition).limit(0).write.mode("append").parquet(folder)
+
+
+def write_partition(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions that ``rows`` holds; others stay as they are."""
+    declare_table(rows, path, partition)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns and types of ``like``."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
+def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> None:
+    """Put ``rows`` into the table at ``path``; stored rows with the same key give way.
+
+    Only the partitions that ``rows`` touches are read and written. Merging the same rows twice,
+    or parts of them in another order, leaves the same table.
+    """
+    declare_table(rows, path, partition)
+    rows = materialize(rows)
+    stored = read_partitioned(rows.sparkSession, path, rows)
+    touched = stored.join(rows.select(partition).distinct(), partition, "left_semi")
+    kept = touched.join(rows.select(*key).distinct(), key, "left_anti")
+    # Computed before the write begins, since it reads what the write replaces.
+    write_partition(materialize(kept.unionByName(rows)).repartition(partition), path, partition)
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Write a history keyed by batch_end, partitioned by the batch's UTC hour.
+    """Merge a history into its table; a batch_end written again replaces its own rows only.
 
-    Only the hour partitions present in ``history`` are replaced, so re-running a batch_end
-    (with every later batch of its hour) replaces its rows and leaves other hours alone.
-    Hour partitions keep the file count low: sixty one-minute batches share a folder.
+    Sixty one-minute batches share the partition of their UTC hour, which keeps files few.
     """
-    (history.withColumn("batch_hour", format_utc("batch_end", "yyyyMMddHH"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_hour").parquet(path))
+    merge_rows(history.withColumn("batch_hour", format_utc("batch_end", "yyyyMMddHH")), path, "batch_hour", ["batch_end"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_hour")
-
-
-def write_partition(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` that ``df`` holds; others stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

@@ -25,12 +25,25 @@ def _first_entry(value: Column) -> tuple[Column, Column]:
     return key, raw
 
 
+def _strict(value: Column, key: Column) -> Column:
+    """True if the text is one JSON value, by the letter, whose first entry is an array of objects.
+
+    The lenient reader ends at the first complete value, and takes quotes and numbers that JSON
+    doesn't have; an array around the text shows what follows it.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", options)) == 1
+    entries = F.try_variant_get(F.try_parse_json(value), "$", "map<string,variant>")
+    kind = F.schema_of_variant(F.try_element_at(entries, key))
+    return alone & ((kind == "ARRAY<VOID>") | kind.startswith("ARRAY<OBJECT<"))
+
+
 def envelope_parts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``language`` (first key), ``elems`` (its array, each element's raw JSON) and ``valid``."""
     key, raw = _first_entry(F.col(value))
     elems = F.from_json(raw, "array<string>")
     all_objects = F.forall(elems, lambda e: F.coalesce(F.startswith(e, F.lit("{")), F.lit(False)))
-    valid = F.coalesce(key.isNotNull() & elems.isNotNull() & all_objects, F.lit(False))
+    valid = F.coalesce(key.isNotNull() & elems.isNotNull() & all_objects & _strict(F.col(value), key), F.lit(False))
     return lines.withColumn("language", key).withColumn("elems", elems).withColumn("valid", valid)
 
 

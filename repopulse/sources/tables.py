@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from repopulse.schemas import OBSERVATION_COLUMNS
 
-# A catalog of languages is a small dimension; refuse to pull a larger one to the driver.
-MAX_CATALOG_ROWS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -35,14 +32,10 @@ def language_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_languages(catalog: DataFrame) -> list[str]:
     """Names of the tracked languages in poll order (then name).
 
-    The catalog is a bounded dimension table; its size is checked before it reaches the
-    driver, and the names become a pushed-down ``IN`` filter on the fact scans.
+    The catalog lists programming languages, so it stays small however large the feed is; the
+    names become a pushed-down ``IN`` filter on the fact scans.
     """
-    rows = (catalog.where(F.col("tracked"))
-            .select("name", "poll_order")
-            .limit(MAX_CATALOG_ROWS + 1).collect())
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("language catalog is larger than a dimension table should be")
+    rows = catalog.where(F.col("tracked")).select("name", "poll_order").collect()
     rows.sort(key=lambda r: (r["poll_order"] is None, r["poll_order"] or 0, r["name"]))
     names: list[str] = []
     for r in rows:
@@ -53,8 +46,5 @@ def tracked_languages(catalog: DataFrame) -> list[str]:
 
 def tracked_tokens(catalog: DataFrame) -> dict[str, str]:
     """Search token -> catalog name for the tracked languages."""
-    rows = (catalog.where(F.col("tracked"))
-            .select("search_token", "name").limit(MAX_CATALOG_ROWS + 1).collect())
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("language catalog is larger than a dimension table should be")
+    rows = catalog.where(F.col("tracked")).select("search_token", "name").collect()
     return {r["search_token"]: r["name"] for r in rows}

@@ -90,7 +90,7 @@ class FeedReportJob:
         rows = rows.select(*ROW_COLUMNS).persist()
         self._write_first_deltas(*self.seen.update(rows, batch_id), batch_id)
         self._write_push_deltas(*self.batch_first.update(rows, batch_id), batch_id)
-        touched = parts.agg(F.min("batch_end")).first()[0]
+        touched = parts.agg(F.min(F.unix_seconds("batch_end"))).first()[0]
         if touched is not None and self.keep_history:
             self._refresh_history(touched)
         if self.on_batch is not None:
@@ -152,7 +152,7 @@ class FeedReportJob:
             return
         # History partitions hold whole UTC hours, so refresh every hour from the touched one on.
         hour = "yyyyMMddHH"
-        changed = self.history().where(format_utc("batch_end", hour) >= format_utc(F.lit(touched), hour))
+        changed = self.history().where(format_utc("batch_end", hour) >= format_utc(F.timestamp_seconds(F.lit(touched)), hour))
         write_history(changed, self.table("history"))
 
     # Durable counts after the last processed micro-batch.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators.dedup import earliest_per_key
 from repopulse.session import path_exists
+from repopulse.sinks.tables import write_partition
 
 
 def _snapshots(spark: SparkSession, root: str) -> list[int]:
@@ -78,9 +79,7 @@ class CompactedTable:
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    write_partition(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch_id")
 
 
 def read_before(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
