@@ -226,9 +226,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
 
 
 @F.udf(T.ArrayType(T.LongType(), False))
-def merge_spans(a: list[int], b: list[int]) -> list[int]:
+def merge_spans(a, b):
     """The union of two lists of stretches."""
-    out: list[int] = []
+    out = []
     for first, end in sorted([*zip(a[::2], a[1::2]), *zip(b[::2], b[1::2])]):
         if out and first <= out[-1]:
             out[-1] = max(out[-1], end)

@@ -232,16 +232,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 def calibrate(model: Model, rows: DataFrame, toxic: np.ndarray, n_words: np.ndarray, best: np.ndarray) -> Model:
     """Fit the extreme-value law on clean documents, then the label's log-odds on all."""
     clean = (toxic == 0) & (best > 0)
-    if clean.sum() < 20 or toxic.sum() < 5:
+    if clean.sum() >= 20:
+        # Gumbel: the best sum less log(n) / decay has mean (log(scale) + gamma) / decay and deviation pi / (decay sqrt 6).
+        sums, logs = best[clean], np.log(np.maximum(n_words[clean], 1))
+        decay = 1.0
+        for _ in range(50):
+            # Bounds keep the law sensible where few clean documents have any segment.
+            decay = np.clip(np.pi / np.sqrt(6) / max(1e-3, np.std(sums - logs / decay)), 0.2, 3.0)
+        model.decay = float(decay)
+        model.scale = float(np.exp(decay * np.mean(sums - logs / decay) - np.euler_gamma))
+    if not 0 < toxic.sum() < len(toxic):
         return model
-    # Gumbel: the best sum less log(n) / decay has mean (log(scale) + gamma) / decay and deviation pi / (decay sqrt 6).
-    sums, logs = best[clean], np.log(np.maximum(n_words[clean], 1))
-    decay = 1.0
-    for _ in range(50):
-        # Bounds keep the law sensible where few clean documents have any segment.
-        decay = np.clip(np.pi / np.sqrt(6) / max(1e-3, np.std(sums - logs / decay)), 0.2, 3.0)
-    model.decay = float(decay)
-    model.scale = float(np.exp(decay * np.mean(sums - logs / decay) - np.euler_gamma))
     seen = scan(rows.where("calibrates"), model, ["toxic"]).select("toxic", "evidence").toArrow()
     y, x = seen["toxic"].to_numpy().astype(float), seen["evidence"].to_numpy()
     model.offset, model.slope = fit_logistic(x, y)
