@@ -58,5 +58,10 @@ def write_history(history: DataFrame, path: str) -> None:
     merge_rows(history.withColumn("batch_hour", format_utc("batch_end", "yyyyMMddHH")), path, "batch_hour", ["batch_end"])
 
 
+def replace_hours(history: DataFrame, path: str) -> None:
+    """Replace the UTC hours that ``history`` holds in full; no stored row has to be read."""
+    write_partition(history.withColumn("batch_hour", format_utc("batch_end", "yyyyMMddHH")), path, "batch_hour")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_hour")

@@ -34,7 +34,7 @@ from repopulse.operators.history import coded_from_batches, stated_from_batches
 from repopulse.operators.words import count_words, top_k
 from repopulse.functions.numbers import mean1
 from repopulse.session import fresh_folder, path_exists
-from repopulse.sinks.tables import read_history, write_history
+from repopulse.sinks.tables import read_history, replace_hours
 from repopulse.sources import feed
 from repopulse.sources.tables import language_catalog, stream_glob, tracked_languages
 from repopulse.streaming.state import CompactedTable, FirstSightingLog, write_batch
@@ -153,7 +153,7 @@ class FeedReportJob:
         # History partitions hold whole UTC hours, so refresh every hour from the touched one on.
         hour = "yyyyMMddHH"
         changed = self.history().where(format_utc("batch_end", hour) >= format_utc(F.timestamp_seconds(F.lit(touched)), hour))
-        write_history(changed, self.table("history"))
+        replace_hours(changed, self.table("history"))
 
     # Durable counts after the last processed micro-batch.
     def totals(self) -> DataFrame:
