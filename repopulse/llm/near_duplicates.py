@@ -29,13 +29,17 @@ SIMILAR = 0.8
 DIFFER = (1 + SIMILAR) / (1 - SIMILAR)
 
 SKETCH_WORDS = 8  # of 64 bits
-# Members of a group that are compared with the others in the first turn; each turn takes eight times as many.
+# Members of a group that are compared with the others in the first turn; each turn takes 32 times as many.
 PIVOTS = 2
 # Ids sent to every executor, at most; beyond that they are joined by a shuffle.
 SENT_IDS = 1_000_000
-# Texts that are looked at for common shingles, about; and one text in how many makes a shingle common.
+# Texts that are looked at for hot parts, about; and one text in how many makes a part hot.
 SAMPLE = 20_000
 COMMON = 1_000
+# Rows of a hot part are spread over so many slices.
+SLICES = 4_096
+# Hashes by which a text is split in turn until enough parts have a shingle.
+SALTS = 24
 
 
 def shingle_sets(s: ts.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -93,29 +97,25 @@ def describe_texts(texts: pa.Array) -> list:
             pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(flat.ravel()))]
 
 
-def parts(runs: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sketch parts by which similar texts find each other, and the text of each key.
+def parts(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the sketch parts of each text, as (key, text, split, spare).
 
     Texts whose larger size has ``b`` binary digits use 2^(b - 2) parts. Similar texts differ in
-    fewer parts than that, ``d`` at most, so of any ranking of parts by content the first d + 1 of
-    both have one in common. Parts with most shingles that aren't ``common`` (sorted) rank first, so
-    texts don't meet just because both hold a widespread passage. Where too few parts have any,
-    the text is divided once more by another hash, and so is every text similar to it that shares
-    only parts without shingles.
+    fewer parts than that, ``d`` at most. So in any ranking of parts by content, the first d + 1 of
+    both have one in common, and a text can do without its last ``spare`` ones. Where too few
+    parts have a shingle, the text is split once more by another hash, and so is every text
+    similar to it that shares only parts without shingles.
     """
     sizes = np.diff(bounds)
     digits = np.frexp(sizes.astype(float))[1]
-    rare = np.ones(len(runs), dtype=bool)
-    if len(common):
-        rare = common[np.minimum(np.searchsorted(common, runs), len(common) - 1)] != runs
-    keys, owners = [], []
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for more in (0, 1):
         # A partner may be larger and lie in the next band.
         band = digits + more
         most = np.minimum(np.floor(sizes / SIMILAR + 1e-9), 2.0 ** band - 1)
         differ = np.floor((sizes + most) / DIFFER + 1e-9).astype(np.int64)
         left = np.flatnonzero((differ >= 1) & (most >= 2.0 ** (band - 1)) & (band >= 3))
-        for salt in range(24):
+        for salt in range(SALTS):
             if not len(left):
                 break
             n = sizes[left]
@@ -123,52 +123,66 @@ def parts(runs: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.
             text = np.repeat(np.arange(len(left)), n)
             at = np.arange(n.sum()) - np.repeat(first - bounds[left], n)
             own = ts.mix(runs[at] + np.uint64(101 * salt + 7))
-            order = np.lexsort((own, text))
-            own, own_rare = own[order], rare[at][order]
+            own = own[np.lexsort((own, text))]
             part = (own >> (np.uint64(64) - (band[left] - 2).astype(np.uint64))[text]).astype(np.int64)
             begin = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (text[1:] != text[:-1]))))
             value = np.bitwise_xor.reduceat(ts.mix(own), begin)
-            filled = np.diff(np.concatenate((begin, [len(own)])))
-            distinct = np.add.reduceat(own_rare.astype(np.int64), begin)
             holder = text[begin]
             key = ts.mix(value ^ ts.mix((part[begin] * 64 + band[left][holder]).astype(np.uint64)
                                         * np.uint64(64) + np.uint64(salt)))
-            order = np.lexsort((key, -filled, -distinct, holder))
-            holder, key = holder[order], key[order]
-            start = np.searchsorted(holder, np.arange(len(left)))
-            rank = np.arange(len(holder)) - start[holder]
-            chosen = rank <= differ[left][holder]
-            keys.append(key[chosen])
-            owners.append(left[holder[chosen]])
-            left = left[np.bincount(holder, minlength=len(left)) <= differ[left]]
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shingle, n): texts that hold each shingle."""
+            filled = np.bincount(holder, minlength=len(left))
+            spare = np.maximum(filled - differ[left] - 1, 0)
+            found.append((key, left[holder], np.full(len(key), more * SALTS + salt), spare[holder]))
+            left = left[filled <= differ[left]]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, n): texts that hold each part."""
     for batch in batches:
         for s in ts.slices(batch.column("text")):
-            shingle, n = np.unique(shingle_sets(s)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n)], ["shingle", "n"])
+            part, n = np.unique(parts(*shingle_sets(s))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(n)], ["part", "n"])
 
 
-def common_shingles(docs: DataFrame, nodes: DataFrame, text: str) -> np.ndarray:
-    """Shingles that at least one text in ``COMMON`` holds, by a sample of about ``SAMPLE`` texts.
+def hot_parts(docs: DataFrame, nodes: DataFrame, text: str) -> np.ndarray:
+    """Parts that at least one text in ``COMMON`` holds, by a sample of about ``SAMPLE`` texts.
 
     There are at most ``COMMON`` times as many as a text has on average, however large the table.
-    They only decide which parts are looked at first, never which texts are similar.
+    They only decide which parts are looked at last, never which texts are similar.
     """
-    part = min(1.0, SAMPLE / max(1, nodes.count()))
-    chosen = F.pmod(row_key(docs, text), F.lit(1 << 20)) < int(part * (1 << 20))
-    counts = (docs.where(chosen).select(F.col(text).alias("text")).mapInArrow(_shingle_counts, "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(4, SAMPLE * part // COMMON)))
-    return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+    share = min(1.0, SAMPLE / max(1, nodes.count()))
+    chosen = F.pmod(row_key(docs, text), F.lit(1 << 20)) < int(share * (1 << 20))
+    counts = (docs.where(chosen).select(F.col(text).alias("text")).mapInArrow(_part_counts, "part long, n long")
+              .groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= max(4, SAMPLE * share // COMMON)))
+    return np.sort(counts.select("part").toArrow()["part"].to_numpy().view(np.uint64))
+
+
+def without_spare(found: tuple, hot: np.ndarray) -> tuple:
+    """Leave out hot parts that their text can spare; returns (key, text, split, spare, is hot)."""
+    key, owner, split, spare = found
+    is_hot = np.zeros(len(key), dtype=bool)
+    if len(hot):
+        is_hot = hot[np.minimum(np.searchsorted(hot, key), len(hot) - 1)] == key
+    at = np.flatnonzero(is_hot)
+    group = owner * (2 * SALTS) + split
+    at = at[np.lexsort((key[at], group[at]))]
+    gone = at[np.arange(len(at)) - np.searchsorted(group[at], group[at]) < spare[at]]
+    spare = spare - np.bincount(group[gone], minlength=int(group.max(initial=0)) + 1)[group]
+    keep = np.ones(len(key), dtype=bool)
+    keep[gone] = False
+    return key[keep], owner[keep], split[keep], spare[keep], is_hot[keep]
+
 
+PART_COLUMNS = "part long, node long, split int, spare int, slice int"
 
-def _part_batches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(part, node) rows; a node that a batch holds several times is sent once."""
+
+def _part_batches(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PART_COLUMNS``; a node that a batch holds several times is sent once.
+
+    ``slice`` is 0, but spreads the rows of a hot part by their nodes.
+    """
+    names = [column.split()[0] for column in PART_COLUMNS.split(", ")]
     for batch in batches:
         seen = np.zeros(0, dtype=np.uint64)
         for s in ts.slices(batch.column("text")):
@@ -179,9 +193,33 @@ def _part_batches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iter
             new[first] = ~np.isin(nodes[first], seen)
             seen = np.union1d(seen, nodes)
             keep = np.repeat(new, np.diff(bounds))
-            key, owner = parts(runs[keep], np.concatenate(([0], np.cumsum(np.diff(bounds)[new]))), common)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(nodes[new][owner].view(np.int64))],
-                                             ["part", "node"])
+            key, owner, split, spare, is_hot = without_spare(
+                parts(runs[keep], np.concatenate(([0], np.cumsum(np.diff(bounds)[new])))), hot)
+            node = nodes[new][owner]
+            spread = np.where(is_hot, node % np.uint64(SLICES) + np.uint64(1), np.uint64(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(node.view(np.int64)),
+                 *[pa.array(column.astype(np.int32)) for column in (split, spare, spread)]], names)
+
+
+def meeting_parts(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
+    """(part, node) rows by which every two similar nodes meet at least once.
+
+    Parts rank by the number of rows that hold them, those of a single node first. Each node
+    leaves out its most frequent parts, as many as it can spare, so nodes that share only a
+    widespread passage hardly ever meet.
+    """
+    hot = docs.sparkSession.sparkContext.broadcast(hot_parts(docs, nodes, text))
+    holders = Window.partitionBy("part", "slice")
+    shared = (docs.select(F.col(text).alias("text"))
+              .mapInArrow(lambda batches: _part_batches(batches, hot.value), PART_COLUMNS)
+              .withColumns({"least": F.min("node").over(holders), "most": F.max("node").over(holders),
+                            "n": F.count("*").over(holders)})
+              .where("slice > 0 OR least < most"))
+    # Copies of a text in other batches repeat its rows; a dense rank counts them once.
+    order = Window.partitionBy("node", "split").orderBy(F.desc("n"), "part")
+    return (shared.select("part", "node", "split", "spare", "n").withColumn("nth", F.dense_rank().over(order))
+            .where("nth > spare").select("part", "node").distinct())
 
 
 def set_texts(texts: pa.Array) -> list:
@@ -198,13 +236,17 @@ SET_FIELDS = T.StructType([T.StructField("node", T.LongType()),
                            T.StructField("shingles", T.ArrayType(T.LongType(), False))])
 
 
-def verified(pairs: DataFrame, traits: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar: by their sketches first, then by their shingles."""
-    for side in ("a", "b"):
-        pairs = pairs.join(traits.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                         F.col("sketch").alias(f"sketch_{side}")), side)
-    distance = F.expr("aggregate(zip_with(sketch_a, sketch_b, (p, q) -> bit_count(p ^ q)), 0, (n, d) -> n + d)")
-    pairs = pairs.where(distance * DIFFER <= F.col("n_a") + F.col("n_b") + 1e-6).select("a", "b")
+def may_be_similar(x: str, y: str) -> F.Column:
+    """False where sizes or sketches alone show that two nodes, rows ``x`` and ``y``, are too different."""
+    sizes = [F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")]
+    distance = sum((F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in range(SKETCH_WORDS)),
+                   F.lit(0))
+    return ((F.greatest(*sizes) * SIMILAR <= F.least(*sizes) + 1e-6)
+            & (distance * DIFFER <= sizes[0] + sizes[1] + 1e-6))
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose shingles are similar."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -221,12 +263,7 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
     with more pivots each, until all members outside a group's largest component were pivots.
     """
     within = Window.partitionBy("part")
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, nodes, text))
-    shared = (docs.select(F.col(text).alias("text"))
-              .mapInArrow(lambda batches: _part_batches(batches, common.value), "part long, node long")
-              .withColumns({"least": F.min("node").over(within), "most": F.max("node").over(within)})
-              .where("least < most").select("part", "node"))
-    shared = staged(shared, "parts")
+    shared = staged(meeting_parts(docs, nodes, text), "parts")
 
     chosen = nodes.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min_by(F.struct("row_key", "n_shingles", "sketch"), "row_key").alias("row"))
@@ -236,7 +273,7 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
     rows = (docs.select(F.col(text).alias("text"), row_key(docs, text).alias("row_key"))
             .join(rows, "row_key", "left_semi"))
     sets = staged(annotate(rows, "text", SET_FIELDS, set_texts, []), "sets")
-    members = staged(shared.distinct().join(traits.select("node", "n_shingles"), "node"), "members")
+    members = staged(shared.join(traits.select("node", "n_shingles", "sketch"), "node"), "members")
 
     edges = found = done = None
     pivots = PIVOTS
@@ -257,17 +294,16 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
         if outside.isEmpty():
             return components(members.selectExpr("node AS a", "node AS b").limit(0)) if found is None else found
         x, y = outside.alias("x"), open_.alias("y")
-        sizes = [F.col("x.n_shingles"), F.col("y.n_shingles")]
         near = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.component") != F.col("y.component"))
-                      & (F.greatest(*sizes) * SIMILAR <= F.least(*sizes) + 1e-6))
+                      & may_be_similar("x", "y"))
         near = near.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        new = staged(verified(near, traits, sets), "similar")
+        new = staged(verified(near, sets), "similar")
         if not new.isEmpty():
             edges = new if edges is None else edges.unionByName(new)
             found = staged(components(edges), "found")
         turn = outside.select("part", "node")
         done = turn if done is None else done.unionByName(turn)
-        pivots *= 8
+        pivots *= 32
 
 
 def row_key(docs: DataFrame, text: str) -> F.Column:
