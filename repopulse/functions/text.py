@@ -21,3 +21,14 @@ def clean_description(col: Column | str) -> Column:
 def tokenize(col: Column | str) -> Column:
     """Words of a description, in order, without empty strings; null for a null input."""
     return F.regexp_extract_all(clean_description(col), F.lit(_WORD), 0)
+
+
+def is_one_json_value(col: Column | str) -> Column:
+    """True if the text is exactly one JSON value, with nothing after it.
+
+    The lenient reader ends at the first complete value, and takes quotes and numbers that JSON
+    doesn't have; an array around the text shows what follows it.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.col(col) if isinstance(col, str) else col
+    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)) == 1

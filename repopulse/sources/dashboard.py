@@ -5,47 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every list is read as text first, so the checks below decide validity, not the reader.
-_BODY_TEXT = ("struct<LanguageName:array<string>,countrepository:array<string>,"
-              "countoneminutepush:array<string>,AverageStar:array<string>,"
-              "Toptenwords:array<array<string>>>")
-_PAIR = "array<string>"
-_INT = r"^-?[0-9]+$"
-_NUM = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+from repopulse.functions.text import is_one_json_value
 
 
 def parsed_posts(posts: DataFrame) -> DataFrame:
     """Posts with the body read into typed lists and a ``valid`` flag.
 
-    Valid: a JSON object whose five result keys hold lists of equal length, no language
-    twice, integer counts, numeric means, and each word list made of [text, integer] pairs.
+    Valid: one JSON object whose five result keys hold lists of equal length, no language
+    twice, and each word list made of [text, integer] pairs. Counts and means may be null.
     """
-    b = F.from_json("body", _BODY_TEXT)
-    names, repos, pushes, stars, words = (b["LanguageName"], b["countrepository"],
-                                          b["countoneminutepush"], b["AverageStar"], b["Toptenwords"])
-    pairs = F.transform(words, lambda lst: F.transform(lst, lambda p: F.from_json(p, _PAIR)))
-    n = F.size(names)
-    shape_ok = (names.isNotNull() & repos.isNotNull() & pushes.isNotNull() & stars.isNotNull()
-                & words.isNotNull() & (F.size(repos) == n) & (F.size(pushes) == n)
-                & (F.size(stars) == n) & (F.size(words) == n)
-                & (F.size(F.array_distinct(names)) == n)
-                & F.forall(names, lambda x: x.isNotNull()))
-    values_ok = (F.forall(repos, lambda x: x.rlike(_INT)) & F.forall(pushes, lambda x: x.rlike(_INT))
-                 & F.forall(stars, lambda x: x.rlike(_NUM))
-                 & F.forall(pairs, lambda lst: lst.isNotNull() & F.forall(
-                     lst, lambda p: p.isNotNull() & (F.size(p) == 2)
-                     & F.coalesce(F.try_element_at(p, F.lit(2)).rlike(_INT), F.lit(False))
-                     & F.try_element_at(p, F.lit(1)).isNotNull())))
-    typed = F.struct(
-        names.alias("LanguageName"),
-        F.transform(repos, lambda x: x.cast("bigint")).alias("countrepository"),
-        F.transform(pushes, lambda x: x.cast("bigint")).alias("countoneminutepush"),
-        F.transform(stars, lambda x: x.cast("double")).alias("AverageStar"),
-        F.transform(pairs, lambda lst: F.transform(
-            lst, lambda p: F.struct(F.try_element_at(p, F.lit(1)).alias("word"),
-                                  F.try_element_at(p, F.lit(2)).cast("bigint").alias("n")))).alias("Toptenwords"),
-    )
-    valid = F.coalesce(shape_ok & values_ok, F.lit(False))
+    body = F.try_parse_json("body")
+
+    def values(key, kind):
+        return F.try_variant_get(body, f"$.{key}", f"array<{kind}>")
+
+    def numbers(key, kind):
+        return F.transform(values(key, "variant"), lambda x: F.try_variant_get(x, "$", kind))
+
+    names, words = values("LanguageName", "string"), values("Toptenwords", "array<array<variant>>")
+    lists = [numbers("countrepository", "bigint"), numbers("countoneminutepush", "bigint"),
+             numbers("AverageStar", "double"), words]
+    first, second = (lambda pair, i=i: F.try_element_at(pair, F.lit(i)) for i in (1, 2))
+    is_pair = lambda p: F.coalesce((F.size(p) == 2) & (F.schema_of_variant(first(p)) == "STRING")
+                                   & (F.schema_of_variant(second(p)) == "BIGINT"), F.lit(False))
+    valid = is_one_json_value(F.col("body")) & (F.size(F.array_distinct(names)) == F.size(names))
+    for values_ in lists:
+        valid = valid & values_.isNotNull() & (F.size(values_) == F.size(names))
+    valid = valid & F.forall(names, lambda x: x.isNotNull())
+    valid = valid & F.forall(words, lambda lst: lst.isNotNull() & F.coalesce(F.forall(lst, is_pair), F.lit(False)))
+    valid = F.coalesce(valid, F.lit(False))
+    pairs = F.transform(words, lambda lst: F.transform(lst, lambda p: F.struct(
+        F.try_variant_get(first(p), "$", "string").alias("word"),
+        F.try_variant_get(second(p), "$", "bigint").alias("n"))))
+    typed = F.struct(names.alias("LanguageName"), lists[0].alias("countrepository"),
+                     lists[1].alias("countoneminutepush"), lists[2].alias("AverageStar"), pairs.alias("Toptenwords"))
     return posts.select("post_id", "received_at", F.when(valid, typed).alias("snap"), valid.alias("valid"))
 
 

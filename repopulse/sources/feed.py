@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.functions.text import is_one_json_value
 from repopulse.functions.time import parse_pushed_at
 
 _REPO_TEXT = "struct<full_name:string,pushed_at:string,stargazers_count:string,description:string>"
@@ -26,16 +27,10 @@ def _first_entry(value: Column) -> tuple[Column, Column]:
 
 
 def _strict(value: Column, key: Column) -> Column:
-    """True if the text is one JSON value, by the letter, whose first entry is an array of objects.
-
-    The lenient reader ends at the first complete value, and takes quotes and numbers that JSON
-    doesn't have; an array around the text shows what follows it.
-    """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", options)) == 1
+    """True if the text is one JSON value, by the letter, whose first entry is an array of objects."""
     entries = F.try_variant_get(F.try_parse_json(value), "$", "map<string,variant>")
     kind = F.schema_of_variant(F.try_element_at(entries, key))
-    return alone & ((kind == "ARRAY<VOID>") | kind.startswith("ARRAY<OBJECT<"))
+    return is_one_json_value(value) & ((kind == "ARRAY<VOID>") | kind.startswith("ARRAY<OBJECT<"))
 
 
 def envelope_parts(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pyarrow.parquet as pq
 
 from repopulse.plans import approx, dashboard, pages, reports, running, sightings
+from repopulse.sources.dashboard import parsed_posts
 
 
 def _valid(body):
@@ -151,3 +152,22 @@ def test_envelopes_round_trip_exactly(spark, odd_dir):
     got = sorted(key(r) for r in parsed.collect())
     want = sorted(key(r) for r in obs.collect())
     assert got == want
+
+
+def test_snapshot_validity(spark):
+    def body(repos="[1]", words='[[["a", 3]]]', end=""):
+        return (f'{{"LanguageName": ["Go"], "countrepository": {repos}, "countoneminutepush": [0], '
+                f'"AverageStar": [2.5], "Toptenwords": {words}}}{end}')
+
+    # Made-up bodies for the test, each with whether it is valid.
+    cases = [(body(), True), (body(repos="[null]"), True), (body(words="[[]]"), True),
+             (body(end=" trailing"), False), (body(end="}"), False), (body(repos="[1, 2]"), False),
+             (body(repos='"[1]"'), False), (body(words="[[[5, 3]]]"), False), (body(words='[[["a", "3"]]]'), False),
+             (body(words='[[["a", 3, 4]]]'), False), (body(words="[null]"), False), (None, False), ("", False)]
+    posts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "post_id long, body string")
+    got = parsed_posts(posts.selectExpr("post_id", "timestamp'2026-03-02 00:00:00' AS received_at", "body"))
+    rows = {r.post_id: r for r in got.collect()}
+    assert [rows[i].valid for i in range(len(cases))] == [valid for _, valid in cases]
+    assert rows[0].snap.countrepository == [1] and rows[0].snap.AverageStar == [2.5]
+    assert [tuple(w) for w in rows[0].snap.Toptenwords[0]] == [("a", 3)]
+    assert rows[1].snap.countrepository == [None]
