@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from repopulse.operators.history import at_last_batch
 from repopulse.plans.common import distinct_rows, tracked_observations
 from repopulse.plans.history import coded_language_history, stated_language_history
 from repopulse.session import fresh_folder, materialize
+from repopulse.sinks.post import deliver, log_body
 from repopulse.sinks.text import write_lines, write_single_file
 from repopulse.sources.tables import observations
 
@@ -81,9 +84,15 @@ def snapshot_bodies(history: DataFrame) -> DataFrame:
     return rows.select("batch_end", body.alias("body"))
 
 
-def snapshot_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON body posted to the dashboard after each batch (coded figures)."""
-    return snapshot_bodies(coded_language_history(spark, data_dir))
+def snapshot_payload(spark: SparkSession, data_dir: str,
+                     callback: Callable[[object, str], None] = log_body) -> DataFrame:
+    """The JSON body for the dashboard after each batch (coded figures), each handed to ``callback``.
+
+    A failed delivery is logged and not tried again; the body is returned all the same.
+    """
+    bodies = materialize(snapshot_bodies(coded_language_history(spark, data_dir)))
+    deliver(bodies, callback)
+    return bodies
 
 
 def envelopes(obs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -171,3 +172,15 @@ def test_snapshot_validity(spark):
     assert rows[0].snap.countrepository == [1] and rows[0].snap.AverageStar == [2.5]
     assert [tuple(w) for w in rows[0].snap.Toptenwords[0]] == [("a", 3)]
     assert rows[1].snap.countrepository == [None]
+
+
+def test_every_snapshot_is_delivered_once_despite_failures(spark, odd_dir, scratch):
+    def receive(batch_end, body):
+        with open(f"{scratch}/{batch_end:%H%M}", "a") as file:
+            file.write(body)
+        if batch_end.minute % 2:
+            raise ConnectionError("made-up failure of the receiver")
+
+    bodies = {f"{r.batch_end:%H%M}": r.body for r in reports.snapshot_payload(spark, odd_dir, receive).collect()}
+    assert len(bodies) > 1
+    assert {path.name: path.read_text() for path in Path(scratch).iterdir()} == bodies
