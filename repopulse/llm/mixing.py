@@ -204,5 +204,5 @@ def repeat_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     mark = {"pattern": membership(F.array("source")), "key": seeded_key(seed, "doc_id", "text")}
     marked = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
                          *[column.alias(name) for name, column in mark.items()])
-    taken = marked.join(plan, "pattern").select("row", F.explode(F.sequence(F.lit(1), copies_taken())).alias("nth"))
+    taken = marked.join(plan, "pattern").select("row", F.explode(F.array_repeat(F.lit(1), copies_taken())).alias("copy"))
     return taken.select("row.*")

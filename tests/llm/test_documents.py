@@ -128,6 +128,16 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert mixing.repeat_documents(docs).columns == docs.columns
 
 
+def test_mix_leaves_documents_out(spark):
+    # Of three sources of one size, the second has the least weight and a target below its size.
+    docs = spark.createDataFrame([(i, "a word or two", "abc"[i % 3]) for i in range(300)], "doc_id long, text string, source string")
+    narrow = mixing.mix_rows(docs, 7)
+    copies = {r.doc_id: r.n for r in narrow.join(mixing.plan_mix(narrow), "pattern").select("doc_id", mixing.copies_taken().alias("n")).collect()}
+    got = Counter(r.doc_id for r in mixing.repeat_documents(docs).collect())
+    assert {copies[i] for i in range(1, 300, 3)} == {0, 1}
+    assert {i: got[i] for i in copies} == copies
+
+
 def test_flow_prefers_first_copies_of_overlapping_sources():
     words = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 2}, {"a": 12.0, "b": 10.0}, 2)
     assert sum(words.values()) == pytest.approx(22)
