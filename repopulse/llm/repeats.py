@@ -1,11 +1,12 @@
 """Remove long byte strings that occur more than once in a corpus.
 
 Every window of the minimum length is assigned to the smallest hash of the short strings in it,
-so equal windows have the same anchor. Only anchors that occur twice are looked at further. The
-texts around them are indexed by a Burrows-Wheeler transform: breadth-first backward extension
+so equal windows have the same anchor. Only anchors that occur twice are looked at further. Equal
+texts around them are repeats as a whole; the different ones are indexed by a Burrows-Wheeler transform: breadth-first backward extension
 visits intervals of ever longer common prefixes, so prefix lengths between neighbouring suffixes
 appear in increasing order. The search ends at the minimum length, and the neighbours that it has
-not told apart by then are the repeats.
+not told apart by then are the repeats. Where one anchor has too many different texts for an index,
+their windows are counted one by one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from repopulse.llm.staging import documents, staged
 
 LENGTH = 200
 ANCHOR = 32
-# Bytes that are indexed together, about; the texts of one anchor are never divided.
+# Bytes that are indexed together, about.
 INDEXED = 2 << 20
+# Different passages of one anchor that are indexed; of more than that the windows are counted.
+CROWD = 2_000
 # Between indexed texts; no UTF-8 text holds it.
 BREAK = 0xFF
 _PLACE_BITS = np.uint64(28)
@@ -115,6 +118,11 @@ def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return out
 
 
+def digest(data: bytes) -> bytes:
+    """Names a string; different strings have different names."""
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, n): runs of windows with each anchor."""
     for batch in batches:
@@ -134,7 +142,7 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, row_key, start, body): the bytes of the runs that are looked at further."""
+    """(anchor, row_key, start, name, body): the bytes of the runs that are looked at further, and their digest."""
     for batch in batches:
         keys, starts = batch.column("row_key").to_numpy(), batch.column("starts")
         for s in ts.slices(batch.column("text")):
@@ -148,26 +156,35 @@ def _passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 body = [s.data[a:b + LENGTH].tobytes() for a, b in zip(first[part], last[part])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[part], pa.int64()), pa.array(keys[s.first + text[part]], pa.int64()),
-                     pa.array(begin[part], pa.int64()), pa.array(body, pa.binary())], ["anchor", "row_key", "start", "body"])
+                     pa.array(begin[part], pa.int64()), pa.array(map(digest, body), pa.binary()), pa.array(body, pa.binary())],
+                    ["anchor", "row_key", "start", "name", "body"])
 
 
-def _repeats(anchors: np.ndarray, keys: np.ndarray, starts: np.ndarray, bodies: list[bytes]) -> pa.RecordBatch:
-    """(row_key, first, last): starts of repeated windows, in runs. Equal passages are indexed once, or twice."""
-    seen: dict[bytes, int] = {}
-    own = np.array([seen.setdefault(b, len(seen)) for b in bodies], dtype=np.int64)
-    copies = np.bincount(own, minlength=len(seen))
-    single = list(seen)
-    size = np.array([len(b) for b in single], dtype=np.int64)
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, row_key, first, n): the digest of every window of some passages, and where it starts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1_000):
+            part = batch.slice(at, 1_000)
+            bodies = part.column("body").to_pylist()
+            size = np.array([len(b) - LENGTH + 1 for b in bodies], dtype=np.int64)
+            own = np.repeat(np.arange(len(size)), size)
+            place = np.arange(len(own)) - (np.cumsum(size) - size)[own]
+            keys, starts, n = (part.column(x).to_numpy()[own] for x in ("row_key", "start", "n"))
+            found = [digest(b[k:k + LENGTH]) for b in bodies for k in range(len(b) - LENGTH + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(keys), pa.array(starts + place), pa.array(n)],
+                                             ["window", "row_key", "first", "n"])
+
+
+def _repeats(copies: np.ndarray, keys: np.ndarray, starts: np.ndarray, bodies: list[bytes]) -> pa.RecordBatch:
+    """(row_key, first, last): starts of repeated windows, in runs, in those of different passages that occur once."""
+    size = np.array([len(b) for b in bodies], dtype=np.int64)
     begin = np.cumsum(size + 1) - size - 1
-    marks = repeated_starts(np.frombuffer(b"\xff".join(single) + b"\xff", dtype=np.uint8))
+    marks = repeated_starts(np.frombuffer(b"\xff".join(bodies) + b"\xff", dtype=np.uint8))
     out: list[tuple] = []
-    runs = []
-    for i in range(len(single)):
-        inside = np.ones(size[i] - LENGTH + 1, dtype=bool) if copies[i] > 1 else marks[begin[i]:begin[i] + size[i] - LENGTH + 1]
+    for i in np.flatnonzero(copies == 1):
+        inside = marks[begin[i]:begin[i] + size[i] - LENGTH + 1]
         edge = np.flatnonzero(np.diff(np.concatenate(([0], inside.view(np.int8), [0]))))
-        runs.append(edge.reshape(-1, 2))
-    for i, key, start in zip(own, keys, starts):
-        out += [(key, start + a, start + b - 1) for a, b in runs[i]]
+        out += [(keys[i], starts[i] + a, starts[i] + b - 1) for a, b in edge.reshape(-1, 2)]
     columns = np.array(out, dtype=np.int64).reshape(-1, 3)
     return pa.RecordBatch.from_arrays([pa.array(columns[:, k]) for k in range(3)], ["row_key", "first", "last"])
 
@@ -188,13 +205,19 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _index(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    anchors, keys, starts = (rows[x].to_numpy() for x in ("anchor", "row_key", "start"))
+    anchors = rows["anchor"].to_numpy()
+    # All windows of a passage differ, so one that is alone with its anchor repeats nothing.
+    _, own, n = np.unique(anchors, return_inverse=True, return_counts=True)
+    rows = rows.filter(pa.array(n[own] > 1))
+    anchors, copies, keys, starts = (rows[x].to_numpy() for x in ("anchor", "n", "row_key", "start"))
     bodies = rows["body"].to_pylist()
     begin = 0
     while begin < len(anchors):
-        end = min(len(anchors), begin + INDEXED // (LENGTH + 50))
-        end = int(np.searchsorted(anchors, anchors[end - 1], side="right"))
-        yield _repeats(anchors[begin:end], keys[begin:end], starts[begin:end], bodies[begin:end])
+        end = begin + INDEXED // (LENGTH + 50)
+        if end < len(anchors):
+            whole = int(np.searchsorted(anchors, anchors[end]))  # the anchor there goes into the next index
+            end = whole if whole > begin else int(np.searchsorted(anchors, anchors[end], side="right"))
+        yield _repeats(copies[begin:end], keys[begin:end], starts[begin:end], bodies[begin:end])
         begin = end
 
 
@@ -223,22 +246,51 @@ def cut_rows(rows: pa.Array) -> list:
     return out
 
 
-def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def different_passages(passages: DataFrame, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
+    """Each different passage once, with its number of copies ``n`` and the place of one of them.
+
+    Those in the first table have at most ``crowd`` passages to an anchor; the second has the others.
+    """
+    bodies = staged(passages.groupBy("anchor", "name", "body").agg(
+        F.count("*").alias("n"), F.min("row_key").alias("row_key"), F.min("start").alias("start")), "bodies")
+    # At most one anchor for every ``crowd`` passages.
+    crowded = F.broadcast(staged(bodies.groupBy("anchor").agg(F.count("*").alias("many"))
+                                 .where(F.col("many") > crowd).select("anchor"), "crowded"))
+    return bodies.join(crowded, "anchor", "left_anti"), bodies.join(crowded, "anchor", "left_semi")
+
+
+def repeated_runs(passages: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """(row_key, first, last): starts of all repeated windows, in runs."""
+    few, many = different_passages(passages, crowd)
+    copied = few.unionByName(many).where("n > 1").select("name")
+    copied = (passages.join(copied, "name", "left_semi")
+              .select("row_key", F.col("start").alias("first"), (F.col("start") + F.col("size") - LENGTH).alias("last")))
+    indexed = (few.select("anchor", "n", "row_key", "start", "body").repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(_index_batches, "row_key long, first long, last long"))
+    # A window in several different passages is repeated; those of copied passages are known already.
+    found = many.select("n", "row_key", "start", "body").mapInArrow(
+        _window_batches, "window binary, row_key long, first long, n long")
+    again = staged(found.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window"), "windows")
+    counted = found.where("n = 1").join(again, "window", "left_semi").select("row_key", "first", F.col("first").alias("last"))
+    return copied.unionByName(indexed).unionByName(counted)
+
+
+def find_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """What is removed from each of ``docs`` (doc_id, text): every byte in a repeated 200-byte string.
 
     Texts are their UTF-8 bytes; a null is empty. Strings never cross documents, and repeats
-    within one count. Repeated rows are documents of their own, so each repeats the other.
+    within one count. Repeated rows are documents of their own, so each repeats the other. At most
+    ``crowd`` different passages of one anchor are indexed together.
     """
     rows = docs.select("doc_id", F.col(text).alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
     shared = (rows.select("text").mapInArrow(_anchor_batches, "anchor long, n long")
               .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
     starts = (rows.select("row_key", "text").mapInArrow(_run_batches, "anchor long, row_key long, start long")
               .join(shared, "anchor", "left_semi").groupBy("row_key").agg(F.collect_set("start").alias("starts")))
-    passages = (rows.select("row_key", "text").join(starts, "row_key")
-                .mapInArrow(_passage_batches, "anchor long, row_key long, start long, body binary"))
-    runs = (passages.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(_index_batches, "row_key long, first long, last long")
-            .groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+    passages = staged(rows.select("row_key", "text").join(starts, "row_key")
+                      .mapInArrow(_passage_batches, "anchor long, row_key long, start long, name binary, body binary")
+                      .withColumn("size", F.octet_length("body")), "passages")
+    runs = repeated_runs(passages, crowd).groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     found = rows.join(staged(runs, "runs"), "row_key", "left")
     return annotate(found.select("doc_id", F.struct("text", "runs").alias("row")), "row", FIELDS, cut_rows, ["doc_id"])
 

@@ -83,7 +83,8 @@ def test_near_duplicate_components(docs, rows):
          [(r[0], len(s), least.get(own)) for r, s, own in zip(rows, sets, label)])
 
 
-def test_repeated_strings_are_removed(docs, rows):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+def test_repeated_strings_are_removed(docs, rows, crowd):
     texts = [(r[1] or "").encode() for r in rows]
     found = Counter(t[k:k + 200] for t in texts for k in range(len(t) - 199))
     expected = []
@@ -94,7 +95,17 @@ def test_repeated_strings_are_removed(docs, rows):
                 gone[k:k + 200] = b"\1" * 200
         expected.append((row[0], len(text), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]),
                          hashlib.sha256(bytes(x for x, g in zip(text, gone) if not g)).hexdigest()))
-    same(repeats.find_repeats(docs).drop("spans").collect(), expected)
+    same(repeats.find_repeats(docs, crowd=crowd).drop("spans").collect(), expected)
+
+
+def test_indexed_passages_of_an_anchor_are_bounded(spark):
+    # Anchor 1 has many copies of two passages, anchor 2 has many different ones.
+    made = [(1, i, 0, b"ab"[i % 2:][:1] * 200) for i in range(50)] + [(2, i, 300, b"%0200d" % i) for i in range(50)]
+    passages = spark.createDataFrame([(*r, repeats.digest(r[3])) for r in made],
+                                     "anchor long, row_key long, start long, body binary, name binary")
+    few, many = repeats.different_passages(passages, 10)
+    assert [(r.anchor, r.n) for r in few.collect()] == [(1, 25)] * 2
+    assert [(r.anchor, r.n) for r in many.collect()] == [(2, 1)] * 50
 
 
 @pytest.mark.parametrize("block", [1 << 20, 300])
