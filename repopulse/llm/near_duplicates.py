@@ -311,6 +311,17 @@ def row_key(docs: DataFrame, text: str) -> F.Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in dict.fromkeys(["doc_id", text]) if c in docs.columns])
 
 
+def labelled_rows(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """All rows with their nodes, and the component of each row that has words."""
+    rows = docs.select("doc_id", F.col(text).alias("text"), row_key(docs, text).alias("row_key"))
+    nodes = staged(annotate(rows, "text", FIELDS, describe_texts, ["doc_id", "row_key"]), "nodes")
+    filled = nodes.where("n_shingles > 0")
+    found = similar_nodes(docs, filled, text)
+    labelled = filled.select("doc_id", "row_key", "n_shingles", "node").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    return nodes, staged(labelled.select("doc_id", "row_key", "n_shingles", "component"), "labelled")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every document's number of shingles and component, as (doc_id, n_shingles, component_id).
 
@@ -318,13 +329,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     A text that is null or has no words is linked with nothing. Rows without a doc_id take part;
     a component of such rows only has no id. Repeated rows are returned as often as they occur.
     """
-    rows = docs.select("doc_id", F.col(text).alias("text"), row_key(docs, text).alias("row_key"))
-    nodes = staged(annotate(rows, "text", FIELDS, describe_texts, ["doc_id", "row_key"]), "nodes")
-    filled = nodes.where("n_shingles > 0")
-    found = similar_nodes(docs, filled, text)
-    labelled = filled.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    labelled = staged(labelled.select("doc_id", "n_shingles", "component"), "labelled")
+    nodes, labelled = labelled_rows(docs, text)
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = labelled.join(least, "component").select("doc_id", "n_shingles", "component_id")
     alone = nodes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -336,9 +341,18 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, that with the smallest id, in the columns of ``docs``.
+    """One row of each component, in the columns of ``docs``: that with the smallest id, or any if none has an id.
 
-    Rows that repeat a doc_id stay or go together; rows without an id stay.
+    Texts without words are linked with nothing, so all of them stay.
     """
-    gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    labelled = labelled_rows(docs, "text")[1]
+    first = labelled.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"].alias("first"))
+    gone = staged(labelled.join(first, "component").where("row_key <> first").select("row_key").distinct(), "gone")
+    # Rows that are alike in id and text share a key; one of them is picked by its other columns.
+    repeated = staged(labelled.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key"), "repeated")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(docs, "text").alias("row_key"))
+    rows = rows.join(gone, "row_key", "left_anti")
+    picked = (rows.join(repeated, "row_key", "left_semi").groupBy("row_key")
+              .agg(F.min_by("row", F.xxhash64("row")).alias("row")))
+    return rows.join(repeated, "row_key", "left_anti").select("row").unionByName(picked.select("row")).select("row.*")

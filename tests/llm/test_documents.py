@@ -83,6 +83,18 @@ def test_near_duplicate_components(docs, rows):
          [(r[0], len(s), least.get(own)) for r, s, own in zip(rows, sets, label)])
 
 
+def test_one_row_of_similar_ones_stays(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(60))
+    made = [(4, text("a"), "x"), (4, text("a"), "x"), (4, text("a"), "y"), (None, text("a"), "x"), (7, text("a") + " more", "x"),
+            (None, text("b"), "x"), (None, text("b"), "x"), (None, text("b") + " more", "x"), (9, text("c"), "x"),
+            (10, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string").repartition(3)
+    got = near_duplicates.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted((str(r.doc_id), (r.text or "")[:2]) for r in got.collect()) == [
+        ("10", ""), ("4", "a0"), ("9", "c0"), ("None", ""), ("None", "b0")]
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
 def test_repeated_strings_are_removed(docs, rows, crowd):
     texts = [(r[1] or "").encode() for r in rows]
