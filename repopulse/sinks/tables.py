@@ -6,7 +6,11 @@ it touches with the new ones. Rows that arrive late or again then change only th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repopulse.functions.time import format_utc
 from repopulse.session import materialize, path_exists
@@ -35,6 +39,12 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.read.schema(like.schema).parquet(path)
 
 
+def _same(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, Column]:
+    """The values of ``columns`` in ``rows``, and the condition that another row has them; nulls are equal."""
+    values = rows.select(*[F.col(c).alias(f"new_{c}") for c in columns]).distinct()
+    return values, reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in columns])
+
+
 def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> None:
     """Put ``rows`` into the table at ``path``; stored rows with the same key give way.
 
@@ -44,8 +54,8 @@ def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> No
     declare_table(rows, path, partition)
     rows = materialize(rows)
     stored = read_partitioned(rows.sparkSession, path, rows)
-    touched = stored.join(rows.select(partition).distinct(), partition, "left_semi")
-    kept = touched.join(rows.select(*key).distinct(), key, "left_anti")
+    touched = stored.join(*_same(rows, [partition]), "left_semi")
+    kept = touched.join(*_same(rows, key), "left_anti")
     # Computed before the write begins, since it reads what the write replaces.
     write_partition(materialize(kept.unionByName(rows)).repartition(partition), path, partition)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.time import batch_end, format_utc, parse_pushed_at
 from repopulse.operators.merge import merge_latest, read_latest
 from repopulse.plans import feed as feed_jobs
-from repopulse.sinks.tables import read_history, write_history
+from repopulse.sinks.tables import merge_rows, read_history, write_history
 from repopulse.sources import feed
 from repopulse.streaming.feed_report import FeedReportJob
 
@@ -45,6 +45,12 @@ def test_ingest_keeps_earlier_lines_and_survives_bad_ones(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rejects").count() == 2
 
 
+def test_rows_without_a_time_are_kept(spark, scratch):
+    for line in (1, 2, 2):
+        merge_rows(spark.createDataFrame([(line, None)], "line_id long, hour string"), f"{scratch}/t", "hour", ["line_id"])
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2]
+
+
 def test_rerun_of_one_batch_leaves_the_others(spark, scratch):
     history = spark.createDataFrame([(POLL, "Go", 1), (POLL + dt.timedelta(minutes=1), "Go", 2)],
                                     "batch_end timestamp, language string, countrepository long")
