@@ -69,17 +69,21 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(n, dtype=np.uint64)
     for k in range(8):
         keys = (keys << np.uint64(8)) | padded[k:k + n]
-    reach = 8
+    order, rank = np.empty(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    # Each round sorts only suffixes that are not yet alone with their first bytes; they keep their slots.
+    slots, who, reach = np.arange(n), np.arange(n), 8
     while True:
-        order = np.argsort(keys)
-        sorted_keys = keys[order]
-        rank = np.empty(n, dtype=np.uint64)
-        rank[order] = np.cumsum(np.concatenate(([1], sorted_keys[1:] != sorted_keys[:-1]))).astype(np.uint64)
-        if reach >= depth or rank.max() == n:
+        by_key = np.argsort(keys)
+        who, keys = who[by_key], keys[by_key]
+        order[slots] = who
+        new = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
+        rank[who] = slots[np.maximum.accumulate(np.where(new[:-1], np.arange(len(slots)), 0))]
+        some = ~(new[:-1] & new[1:])
+        slots, who = slots[some], who[some]
+        if reach >= depth or not len(slots):
             return order
-        later = np.zeros(n, dtype=np.uint64)
-        later[:max(0, n - reach)] = rank[reach:]
-        keys = (rank << np.uint64(32)) | later
+        later = np.where(who + reach < n, rank[np.minimum(who + reach, n - 1)] + 1, 0)
+        keys = (rank[who] << 32) | later
         reach *= 2
 
 
@@ -88,7 +92,7 @@ def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     n = len(data)
     order = suffix_order(data, length)
     # The transform: the byte before each suffix, and where the suffix that begins with it is sorted.
-    before = data[order - 1]
+    before, leading = data[order - 1], data[order]
     to = np.empty(n, dtype=np.int64)
     to[np.argsort(before, kind="stable")] = np.arange(n)
     apart = np.zeros(n + 1, dtype=bool)  # from the suffix above
@@ -97,13 +101,13 @@ def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     for _ in range(length):
         # All one-byte extensions of all intervals: positions grouped by interval and byte.
         size = high - low
-        interval = np.repeat(np.arange(len(low)), size)
-        target = to[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low, size)]
-        target_byte = before[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low, size)]
-        group = np.argsort(interval * 256 + target_byte, kind="stable")
-        key = (interval * 256 + target_byte)[group]
-        begin = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        low = target[group][begin]
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low, size)
+        # Sorted by target, extensions of one interval by one byte are neighbours.
+        key = np.sort((to[place] << 32) | np.repeat(np.arange(len(low)), size))
+        target, interval = key >> 32, key & 0xFFFFFFFF
+        byte = leading[target]
+        begin = np.flatnonzero(np.concatenate(([True], (interval[1:] != interval[:-1]) | (byte[1:] != byte[:-1]))))
+        low = target[begin]
         high = low + np.diff(np.concatenate((begin, [len(key)])))
         # An interval whose end is known already has nothing new to tell.
         new = ~apart[high]
