@@ -19,6 +19,9 @@ from repopulse.session import fresh_folder
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 
+# Bits that tell which digests may be repeated; the set is this large at most, whatever the number of pages.
+FILTER_BITS = 1 << 26
+
 # Pages carry no capture time; archives need one.
 NO_DATE = "1970-01-01T00:00:00Z"
 
@@ -38,6 +41,17 @@ def header_value(text: Column) -> Column:
     return text
 
 
+def with_bits(rows: DataFrame, key: str, some: DataFrame) -> DataFrame:
+    """Add ``listed``: false if ``key`` isn't in ``some``, and true, but for few others, only if it is."""
+    mark = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = some.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    place = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(mark) == F.col("bucket"), "left")
+            .withColumn("listed", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))).drop("bucket", "bits"))
+
+
 def write_archives(pages: DataFrame, path: str, date: str = NO_DATE) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into WARC files under ``path``.
 
@@ -48,10 +62,12 @@ def write_archives(pages: DataFrame, path: str, date: str = NO_DATE) -> None:
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("string").alias("id"), "page_id", "url", html.alias("html"),
                         base32_sha1(html.cast("binary")).alias("digest"))
-    # Contents that occur once need no look-up; the others are few different ones.
-    latest = (rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "latest"))
-    rows = rows.join(latest, "digest", "left")
+    latest = staged(rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
+                    .where("n > 1").select("digest", "latest"), "repeated")
+    # Contents that occur once are written where they are read; only those that may be repeated look up their page.
+    rows = with_bits(rows, "digest", latest)
+    rows = (rows.where("NOT listed").withColumn("latest", F.lit(None).cast("long"))
+            .unionByName(rows.where("listed").join(latest, "digest", "left")))
     revisit = F.col("latest").isNotNull() & ~F.col("latest").eqNullSafe(F.col("page_id"))
     body = F.when(revisit, F.lit("")).otherwise(F.col("html"))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -110,17 +126,23 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     meets in one task, with a few numbers each; contents stay where they were read, but for those
     that hold the magic themselves. A file that doesn't begin with a record has none.
     """
-    pieces = staged(spark.read.schema("value string").option("lineSep", MAGIC).text(path).select(
+    scanned = spark.read.schema("value string").option("lineSep", MAGIC).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("nth")), "pieces")
+        F.monotonically_increasing_id().alias("nth"))
+    # Contents stay in the archives; what is written down is what each piece would be as a record.
+    pieces = staged(described(scanned, False, "block", (F.octet_length("value").cast("long") + len(MAGIC)).alias("size"),
+                              (header_bytes() + content_length()).alias("head")), "pieces")
     # What can't be a header has no length, and so no end.
-    owned = staged(pieces.select("file", "block", "nth", (F.octet_length("value").cast("long") + len(MAGIC)).alias("size"),
-                                 (header_bytes() + content_length()).alias("head"))
+    owned = staged(pieces.select("file", "block", "nth", "size", "head")
                    .groupBy("file").applyInPandas(_assign, "nth long, record long, first long, place long, alone boolean"),
                    "owned")
-    single = described(pieces, payloads).join(owned.where("alone").select("nth", "record"), "nth")
-    # A record whose payload holds the magic has several pieces; only those are brought together.
-    several = (pieces.join(owned.where("NOT alone"), "nth").groupBy("file", "first", "record")
+    alone, parts = owned.where("alone").select("nth", "record"), owned.where("NOT alone").drop("alone")
+    single = described(scanned, True) if payloads else pieces.drop("block", "size", "head")
+    single = single.join(alone, "nth")
+    if parts.isEmpty():
+        return single.drop("nth")
+    # A record whose payload holds the magic has several pieces; only those are read again and brought together.
+    several = (scanned.join(parts, "nth").groupBy("file", "first", "record")
                .agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("parts"))
                .select("file", "record", F.col("first").alias("nth"),
                        F.array_join(F.col("parts.value"), MAGIC).alias("value")))
@@ -137,7 +159,7 @@ def content_length() -> Column:
     return F.regexp_extract(head, r"(?i)(?:^|\n)Content-Length: *(\d{1,15})(?:\r|$)", 1).try_cast("long")
 
 
-def described(records: DataFrame, payloads: bool, *more: str) -> DataFrame:
+def described(records: DataFrame, payloads: bool, *more: Column | str) -> DataFrame:
     """Header and payload of records given as text from after the magic (``value``)."""
     payload = F.expr("substring(CAST(value AS BINARY), CAST(begin AS INT) + 1, CAST(length AS INT))")
     records = records.withColumns({"begin": header_bytes(), "length": content_length()})
