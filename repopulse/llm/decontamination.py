@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.llm import textscan as ts
-from repopulse.llm.annotate import annotate
+from repopulse.llm.annotate import annotate, numbered
 from repopulse.llm.staging import documents, staged
 
 WINDOW = 10
@@ -248,5 +248,5 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, in their own columns."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("scanned"))
-    return find_benchmark(rows, benchmark, ["row"], "scanned").where("n_hit = 0").select("row.*")
+    rows, text = numbered(docs, "text")
+    return find_benchmark(rows, benchmark, rows.columns, text).where("n_hit = 0").select(*rows.columns).toDF(*docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.llm import textscan as ts
-from repopulse.llm.annotate import annotate
+from repopulse.llm.annotate import annotate, numbered
 from repopulse.llm.staging import documents, staged
 
 # Labelled documents per language that are learned from, at most; chosen by a seeded hash.
@@ -277,10 +277,10 @@ def train(docs: DataFrame, pieces: list[bytes], sample: int = SAMPLE, rounds: in
     odds = np.full((len(pieces) + 1, len(languages)), 1.0 / max(1, len(pieces)))
     odds[-1] = STRAY
     if languages:
-        # One row per language: the last key taken from it.
+        # One row per language, as in the driver's own table: the last key taken from it.
         taken = spark.createDataFrame([(name, i, limits[name]) for i, name in enumerate(languages)],
                                       "lang string, tongue int, last long")
-        words = staged(docs.join(taken, "lang").where("key <= last").select("text", "tongue")
+        words = staged(docs.join(F.broadcast(taken), "lang").where("key <= last").select("text", "tongue")
                        .mapInArrow(_count_words, "tongue int, word binary, n long")
                        .groupBy("tongue", "word").agg(F.sum("n").alias("n")), "words")
         for _ in range(rounds):
@@ -335,6 +335,6 @@ def document_languages(spark: SparkSession, data_dir: str, pieces_path: str | No
 def with_language(docs: DataFrame, least: float = 0.5, pieces_path: str | None = None) -> DataFrame:
     """The documents in a known language, in their own columns; the others have no letters or fit none."""
     model = train_on(docs, pieces_path)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("scanned"))
-    rows = identify(rows, model, ["row"], "scanned")
-    return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    rows, text = numbered(docs, "text")
+    found = identify(rows, model, rows.columns, text)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*rows.columns).toDF(*docs.columns)
