@@ -133,25 +133,26 @@ def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 def segments(gaps: list[float], gains: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments: first and last gain, and sum.
 
-    The sequence is given as positive scores and the (negative) sum before each. Linear time: a
-    new segment joins an earlier one only if that begins lower and ends lower than it.
+    The sequence is given as positive scores and the (negative) sum before each. A new segment
+    joins an earlier one only if that begins lower and ends lower than it. Linear time: each segment
+    remembers the last earlier one that begins lower, so those between are never looked at again.
     """
-    found: list[list] = []  # first, last, total before, total after
+    found: list[tuple] = []  # first, last, total before, total after, place of the last one that begins lower
     total = 0.0
     for i, (gap, gain) in enumerate(zip(gaps, gains)):
         total += gap
-        new = [i, i, total, total + gain]
+        first, begin = i, total
         total += gain
         while True:
             j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
+            while j >= 0 and found[j][2] >= begin:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
                 break
-            new = [found[j][0], i, found[j][2], new[3]]
+            first, _, begin, *_ = found[j]
             del found[j:]
-        found.append(new)
-    return [(a, b, right - left) for a, b, left, right in found]
+        found.append((first, i, begin, total, j))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 FIELDS = T.StructType([

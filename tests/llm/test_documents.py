@@ -1,6 +1,7 @@
 """Operations over documents against brute force, on made-up odd rows and on an empty table."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -190,6 +191,31 @@ def test_toxic_words_are_learned(spark):
     assert 0 <= scores[900] == scores[901] < 0.5
 
 
+def maximal(scores, first=0):
+    """Maximal segments from their definition: the best one (the shortest of equals), then those on either side."""
+    best = max(((sum(scores[a:b]), a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    total, _, a, b = best[0], best[1], -best[2], best[3]
+    return maximal(scores[:a], first) + [(first + a, first + b - 1, total)] + maximal(scores[b:], first + b)
+
+
+def test_maximal_segments_by_definition():
+    pick = random.Random(6)
+    for _ in range(400):
+        # Distinct powers leave no ties between sums.
+        scores = [pick.choice([-1, 1]) * (pick.randint(1, 9) + 2.0 ** -(k + 3)) for k in range(pick.randint(1, 14))]
+        gains = [k for k, x in enumerate(scores) if x > 0]
+        gaps = [sum(scores[a + 1:b]) for a, b in zip([-1, *gains], gains)]
+        found = [(gains[a], gains[b], total) for a, b, total in toxicity.segments(gaps, [scores[k] for k in gains])]
+        assert found == maximal(scores)
+
+
+def test_many_segments_take_linear_time():
+    n = 200_000
+    assert len(toxicity.segments([-2.0] * n, [1.0] * n)) == n
+
+
 def test_maximal_segments():
     assert toxicity.segments([-1.0, -1.0, -9.0], [3.0, 2.0, 4.0]) == [(0, 1, 4.0), (2, 2, 4.0)]
 
