@@ -193,7 +193,7 @@ def mix_documents(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
     anything; a null source is a source of its own. Rows equal in id and text are taken alike.
     """
     rows = staged(mix_rows(documents(spark, data_dir), seed), "mix")
-    return (rows.join(plan_mix(rows), "pattern")
+    return (rows.join(F.broadcast(plan_mix(rows)), "pattern")
             .select("doc_id", "size", "source_size", "target", (copies_taken() * F.col("size")).alias("taken")))
 
 
@@ -202,7 +202,8 @@ def repeat_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     rows = staged(mix_rows(docs, seed), "mix")
     plan = plan_mix(rows).drop("source_size", "target")
     mark = {"pattern": membership(F.array("source")), "key": seeded_key(seed, "doc_id", "text")}
-    marked = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          *[column.alias(name) for name, column in mark.items()])
-    taken = marked.join(plan, "pattern").select("row", F.explode(F.array_repeat(F.lit(1), copies_taken())).alias("copy"))
+    # One row per pattern, as few as the driver has planned with, so texts stay where they are.
+    taken = marked.join(F.broadcast(plan), "pattern").select("row", F.explode(F.array_repeat(F.lit(1), copies_taken())).alias("copy"))
     return taken.select("row.*")

@@ -28,7 +28,7 @@ def balanced_shards(rows: DataFrame, size: str, order: list[str], shards: int) -
     empty result. ``rows`` must be narrow (no texts): it is shuffled twice. Columns of ``rows``
     named ``shard`` or ``slot`` are replaced.
     """
-    kept = [F.col(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
     rows = rows.select(F.struct(*kept).alias("row"), F.coalesce(F.col(size), F.lit(0)).alias("size"),
                        *[F.col(c).alias(f"key{i}") for i, c in enumerate(order)],
                        F.monotonically_increasing_id().alias("arrival"))
