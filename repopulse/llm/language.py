@@ -29,8 +29,11 @@ ROUNDS = 3
 UNKNOWN = "und"
 
 LONGEST_PIECE = 12
-# Words are cut into stretches of this many bytes, so that probabilities stay in range.
+# After this many bytes of a word, its probabilities are brought back into range. While learning,
+# longer words are cut there instead.
 STRETCH = 40
+# Texts are scored in slices of about this many bytes; the lattice takes a hundred times as much.
+SLICE_BYTES = 512 << 10
 # Probability of a byte that no piece covers, and a factor per byte against underflow.
 STRAY, SCALE = 1e-7, 32.0
 # Different words whose scores a task remembers.
@@ -120,19 +123,30 @@ class Lattice:
         return cls(starts, starts + sizes, end - size, end, piece,
                    np.searchsorted(inside[last], np.arange(1, longest + 2)))
 
-    def forward(self, odds: np.ndarray) -> np.ndarray:
-        """Summed probability of all ways to reach each node; ``odds`` has a row per piece."""
+    def forward(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Summed probability of all ways to reach each node; ``odds`` has a row per piece.
+
+        Every ``STRETCH`` bytes, the nodes from which pieces can go on are divided by the largest of
+        them. The second result is the logarithm of those factors, for each stretch of text.
+        """
         reach = np.zeros((int(self.ends[-1]) + 1, odds.shape[1]))
         reach[self.starts] = 1.0
-        for a, b in zip(self.steps[:-1], self.steps[1:]):
+        shift = np.zeros((len(self.starts), odds.shape[1]))
+        for step, (a, b) in enumerate(zip(self.steps[:-1], self.steps[1:]), 1):
             ends = self.end[a:b]
             first = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
             reach[ends[first]] = np.add.reduceat(reach[self.begin[a:b]] * odds[self.piece[a:b]], first, axis=0)
-        return reach
+            if step % STRETCH == 0:
+                longer = np.flatnonzero(self.ends - self.starts > step)
+                nodes = self.starts[longer][:, None] + np.arange(step - LONGEST_PIECE + 1, step + 1)
+                largest = reach[nodes].max(axis=1)
+                reach[nodes] /= largest[:, None]
+                shift[longer] += np.log(largest)
+        return reach, shift
 
     def expected(self, odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, for one language, when stretch ``i`` occurs ``counts[i]`` times."""
-        reach = self.forward(odds[:, None])[:, 0]
+        reach = self.forward(odds[:, None])[0][:, 0]
         rest = np.zeros_like(reach)
         rest[self.ends] = counts / reach[self.ends]
         uses = np.zeros(len(self.piece))
@@ -143,17 +157,22 @@ class Lattice:
         return np.bincount(self.piece, uses, len(odds))
 
 
-def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words with a space before each, in stretches: bytes, stretch sizes, and each stretch's word."""
+def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words with a space before each, one after the other: their bytes and sizes."""
     sizes = ends - starts + 1
     first = np.concatenate(([0], np.cumsum(sizes)))
     at = np.arange(first[-1]) - np.repeat(first[:-1] - starts + 1, sizes)
     out = data[np.maximum(at, 0)]
     out[first[:-1]] = 0x20
+    return out, sizes
+
+
+def cut(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of words of some sizes: their sizes, and each one's word."""
     pieces = -(-sizes // STRETCH)
     word = np.repeat(np.arange(len(sizes)), pieces)
     nth = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    return out, np.minimum(STRETCH, sizes[word] - nth * STRETCH), word
+    return np.minimum(STRETCH, sizes[word] - nth * STRETCH), word
 
 
 @dataclass
@@ -168,11 +187,9 @@ class Model:
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-probability of each word in each language, up to a constant per word."""
-        spelled, sizes, word = spell(data, starts, ends)
-        lattice = Lattice.build(spelled, sizes, self.vocabulary)
-        logs = np.log(lattice.forward(self.odds)[lattice.ends])
-        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-        return np.add.reduceat(logs, first, axis=0)
+        lattice = Lattice.build(*spell(data, starts, ends), self.vocabulary)
+        reach, shift = lattice.forward(self.odds)
+        return np.log(reach[lattice.ends]) + shift
 
     def score(self, s: ts.Slice) -> np.ndarray:
         """Log-probability of each text in each language."""
@@ -212,7 +229,7 @@ def identify_texts(texts: pa.Array, model: Model) -> list:
     """Language and its probability among the known ones, for each text."""
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     languages, scores = [], []
-    for s in ts.slices(texts):
+    for s in ts.slices(texts, SLICE_BYTES):
         logs = model.score(s)
         best = logs.argmax(axis=1)
         sure = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
@@ -290,11 +307,12 @@ def train(docs: DataFrame, pieces: list[bytes], sample: int = SAMPLE, rounds: in
                 lookup, scaled = sent.value
                 for batch in batches:
                     tongue, n = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("tongue", "n"))
-                    for s in ts.slices(batch.column("word")):
+                    for s in ts.slices(batch.column("word"), SLICE_BYTES):
                         own, times = (x[s.first:s.first + s.n] for x in (tongue, n))
                         for k in np.unique(own):
                             here = np.flatnonzero(own == k)
-                            data, sizes, word = spell(s.data, s.offsets[here], s.offsets[here + 1])
+                            data, sizes = spell(s.data, s.offsets[here], s.offsets[here + 1])
+                            sizes, word = cut(sizes)
                             uses = Lattice.build(data, sizes, lookup).expected(scaled[:, k], times[here][word].astype(float))
                             some = np.flatnonzero(uses[:-1])
                             yield pa.RecordBatch.from_arrays(

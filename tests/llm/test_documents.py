@@ -1,14 +1,18 @@
 """Operations over documents against brute force, on made-up odd rows and on an empty table."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repopulse.llm import textscan as ts
 from repopulse.llm import (decontamination, language, mixing, near_duplicates, quality, repeats, sharding, toxicity)
 from tests.llm.rows import SCHEMA, odd_rows
 
@@ -191,6 +195,27 @@ def test_toxic_words_are_learned(spark):
     assert 0 <= scores[900] == scores[901] < 0.5
 
 
+def test_all_segmentations_of_long_words_count():
+    pieces = sorted([b" a", b"a", b"ab", b"ba", b"bab", b"abababababab"])
+    vocabulary = language.Vocabulary.of(pieces)
+    number = {p: int(vocabulary.find(ts.range_hashes(ts.rolling_prefix(np.frombuffer(p, np.uint8)), np.array([0]),
+                                                     np.array([len(p)])))[1][0]) for p in pieces}
+    pick = random.Random(8)
+    odds = np.array([[pick.uniform(0.01, 1) for _ in range(2)] for _ in range(len(pieces) + 1)])
+    words = [b"a", b"abab", b"ab" * 19 + b"a", b"ab" * 20, b"abz" * 40, b"ab" * 700]
+    ends = np.cumsum([len(w) for w in words])
+    found = language.Model(vocabulary, ["x", "y"], odds).word_scores(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
+    for word, scores in zip(words, found):
+        for k in range(2):
+            word_, ways = b" " + word, [Fraction(1)]
+            for end in range(1, len(word_) + 1):
+                ways.append(ways[end - 1] * Fraction(float(odds[-1, k])) + sum(
+                    ways[end - len(p)] * Fraction(float(odds[number[p], k])) for p in pieces if word_[:end].endswith(p)))
+                if end > 60:  # Only the last ones are needed; keep the fractions short.
+                    ways[-1] = ways[-1].limit_denominator(10 ** 400)
+            assert scores[k] == pytest.approx(math.log(ways[-1].numerator) - math.log(ways[-1].denominator), rel=1e-6)
+
+
 def maximal(scores, first=0):
     """Maximal segments from their definition: the best one (the shortest of equals), then those on either side."""
     best = max(((sum(scores[a:b]), a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
