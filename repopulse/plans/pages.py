@@ -77,7 +77,8 @@ def collector_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None
     items = src.page_items(ok).select("page_id", "pos", "full_name", "pushed_at", "stargazers_count",
                                       "description")
     first = earliest_per_key(items.select("full_name", "page_id", "pos"), ["full_name"], ["page_id", "pos"])
-    kept = items.join(first, ["page_id", "pos", "full_name"], "left_semi")
+    # A page and position name one item, also one without a name.
+    kept = items.join(first, ["page_id", "pos"], "left_semi")
     repo = F.struct("full_name", "pushed_at", "stargazers_count", "description")
     per_page = kept.groupBy("page_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct(F.col("pos"), repo.alias("r")))),

@@ -13,6 +13,7 @@ from repopulse.operators.history import at_last_batch
 from repopulse.plans.common import distinct_rows, tracked_observations
 from repopulse.plans.history import coded_language_history, stated_language_history
 from repopulse.session import fresh_folder, materialize
+from repopulse.sinks.console import print_batches
 from repopulse.sinks.post import deliver, log_body
 from repopulse.sinks.text import write_lines, write_single_file
 from repopulse.sources.tables import observations
@@ -118,9 +119,7 @@ def encode_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def console_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result table and the four running states per batch, as printed after every batch.
-
-    The streaming job prints them with ``repopulse.sinks.console.print_batch`` as its
-    ``on_batch`` callback; this returns the same per-batch rows for a backfill.
-    """
-    return coded_language_history(spark, data_dir).orderBy("batch_end", "LanguageName")
+    """Print the result table and the four running states after every batch, and return those rows."""
+    history = materialize(coded_language_history(spark, data_dir))
+    print_batches(history)
+    return history.orderBy("batch_end", "LanguageName")

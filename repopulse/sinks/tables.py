@@ -53,8 +53,11 @@ def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> No
     """
     declare_table(rows, path, partition)
     rows = materialize(rows)
-    stored = read_partitioned(rows.sparkSession, path, rows)
-    touched = stored.join(*_same(rows, [partition]), "left_semi")
+    # Partitions are few, and their names let the scan leave out all others.
+    names = {r[0] for r in rows.select(partition).distinct().collect()}
+    place = F.col(partition)
+    here = place.isin(sorted(names - {None}))
+    touched = read_partitioned(rows.sparkSession, path, rows).where(here | place.isNull() if None in names else here)
     kept = touched.join(*_same(rows, key), "left_anti")
     # Computed before the write begins, since it reads what the write replaces.
     write_partition(materialize(kept.unionByName(rows)).repartition(partition), path, partition)

@@ -98,6 +98,19 @@ def read_lines(spark, path: str, streaming: bool = True, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def parse_envelopes(lines: DataFrame) -> DataFrame:
-    """Envelopes to flat observation rows (works on a stream as well as on a table)."""
-    return parse_feed(lines)
+def read_text_lines(spark, path: str, streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed lines landed as plain text, as (line_id, poll_at, value).
+
+    Text carries no time or order, so both come from the file's place, as ``land_lines`` writes it:
+    ``poll=<epoch seconds>/line=<id of the first line>/``. A file holds lines of one poll and is read
+    whole. Files elsewhere are not feed lines and give no rows.
+    """
+    reader = (spark.readStream if streaming else spark.read).schema("value string").option("recursiveFileLookup", "true")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    place = lambda group: F.regexp_extract("place", r"/poll=(-?\d+)/line=(-?\d+)/[^/]*$", group).try_cast("bigint")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("place"), "value")
+    # The last line ends with a line break too.
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("nth", "value")
+    return (files.select(place(1).alias("poll"), place(2).alias("line"), lines).where("poll IS NOT NULL")
+            .select((F.col("line") + F.col("nth")).alias("line_id"), F.timestamp_seconds("poll").alias("poll_at"), "value"))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.functions.time import parse_pushed_at
+from repopulse.schemas import SEARCH_PAGE_SCHEMA
+
+LANDED_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
 
 ITEM_FIELDS = ["id", "full_name", "owner_login", "pushed_at", "updated_at", "stargazers_count",
                "forks_count", "language", "description", "fork", "archived", "topics"]
@@ -40,14 +44,26 @@ def error_pages(pages: DataFrame) -> DataFrame:
 
 def read_search_pages(spark, path: str, streaming: bool = False) -> DataFrame:
     """Landed search responses with the declared schema, as a table or as a file stream."""
-    from repopulse.schemas import SEARCH_PAGE_SCHEMA
     reader = spark.readStream if streaming else spark.read
     return reader.schema(SEARCH_PAGE_SCHEMA).parquet(path)
 
 
-def project_repo_fields(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Keep only the repository fields the collector passes on (full_name, pushed_at, stars, description)."""
-    from repopulse.schemas import REPO_FIELDS
-    keep = fields or REPO_FIELDS
-    others = [c for c in df.columns if c not in ITEM_FIELDS]
-    return df.select(*others, *keep)
+def read_landed_pages(spark, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Search responses landed as JSON, one to a line, under ``language=<search token>/``.
+
+    The language is the one that was asked for, which a response doesn't repeat. Other folder levels,
+    such as a day, may lie above it. A line that isn't a whole response, for example because its
+    transfer broke off, has its text in ``damaged`` and nulls elsewhere.
+    """
+    fields = [f for f in SEARCH_PAGE_SCHEMA if f.name != "language"]
+    schema = T.StructType([*fields, T.StructField("damaged", T.StringType())])
+    reader = (spark.readStream if streaming else spark.read).schema("value string").option("recursiveFileLookup", "true")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    token = F.regexp_extract("_metadata.file_path", r"/language=([^/]+)/", 1)
+    page = F.from_json("value", schema, {"columnNameOfCorruptRecord": "damaged", "timestampFormat": LANDED_TIME})
+    pages = reader.text(path).where(F.trim("value") != "").select(F.url_decode(token).alias("language"), page.alias("page"))
+    pages = pages.select("language", "page.*")
+    # What was read of a line before it broke off is no response.
+    return pages.select(*[F.when(F.col("damaged").isNull(), F.col(c)).alias(c) if c != "language" else F.col(c)
+                          for c in SEARCH_PAGE_SCHEMA.names], "damaged")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repopulse.schemas import SEARCH_PAGE_SCHEMA
 from repopulse.session import fresh_folder
+from repopulse.sinks.text import land_lines
 from repopulse.sources import pages as src
 from repopulse.sources.tables import language_catalog, stream_glob, tracked_tokens
 from repopulse.streaming.state import FirstSightingLog, read_before, write_batch
@@ -22,21 +23,28 @@ REPO_TYPE = "array<struct<full_name:string,pushed_at:string,stargazers_count:big
 
 def envelope_lines(pages: DataFrame, items: DataFrame, winners: DataFrame) -> DataFrame:
     """One JSON line per page: its catalog name mapped to the items that are first sightings."""
-    kept = items.join(winners.select("full_name", "page_id", "pos"), ["full_name", "page_id", "pos"], "left_semi")
+    kept = items.join(winners.select("page_id", "pos"), ["page_id", "pos"], "left_semi")
     repo = F.struct("full_name", "pushed_at", "stargazers_count", "description")
     per_page = kept.groupBy("page_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct(F.col("pos"), repo.alias("r")))),
                     lambda x: x["r"]).alias("repos"))
     return (pages.join(per_page, "page_id", "left")
-            .select("page_id", "language",
+            .select("page_id", "fetched_at", "language",
                     F.to_json(F.create_map(F.col("language"), F.coalesce("repos", F.array().cast(REPO_TYPE))),
                               {"ignoreNullFields": "false"}).alias("value")))
 
 
 class CollectorStreamJob:
+    """Tables of the collector under ``work_dir``, and the text lines that it sends on in ``lines``.
+
+    Each micro-batch lands one line per page in its own folder there. A page that comes late can take
+    a repository from a later page whose line is out already; readers that keep the first sighting by
+    line number count it once, where it belongs.
+    """
+
     def __init__(self, spark: SparkSession, work_dir: str, tokens: dict[str, str], compact_every: int = 50):
         self.spark, self.work, self.tokens, self.compact_every = spark, work_dir, tokens, compact_every
-        self.seen = FirstSightingLog(spark, f"{work_dir}/seen", ["full_name"], ["page_id", "pos"])
+        self.seen = FirstSightingLog(spark, f"{work_dir}/seen", ["name"], ["page_id", "pos"])
 
     def _tracked(self, pages: DataFrame) -> DataFrame:
         ok = pages.where(src.successful(pages) & F.col("language").isin(list(self.tokens)))
@@ -44,16 +52,22 @@ class CollectorStreamJob:
         return ok.withColumn("name", name)
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
+        if "damaged" in pages.columns:
+            write_batch(pages.where("damaged IS NOT NULL").select("language", "damaged"), f"{self.work}/damaged", batch_id)
         ok = self._tracked(pages).persist()
-        page_rows = ok.select("page_id", F.col("name").alias("language"))
+        page_rows = ok.select("page_id", "fetched_at", F.col("name").alias("language"))
         items = src.page_items(ok).select("page_id", "pos", "full_name", "pushed_at", "stargazers_count",
                                           "description")
         write_batch(page_rows, f"{self.work}/pages", batch_id)
         write_batch(items, f"{self.work}/items", batch_id)
-        self.seen.update(items.select("full_name", "page_id", "pos"), batch_id)
+        # Items without a name are one repository, and a null never equals another.
+        name = F.coalesce(F.concat(F.lit("="), "full_name"), F.lit(""))
+        self.seen.update(items.select(name.alias("name"), "page_id", "pos"), batch_id)
         lines = envelope_lines(page_rows, items, self.seen.current())
-        (lines.orderBy("page_id").select("value").write.mode("overwrite")
-         .text(f"{self.work}/lines/batch_id={batch_id}"))
+        # The minute of the page is time enough for reports by minute, and leaves fewer files.
+        minute = F.timestamp_seconds(F.unix_seconds("fetched_at") - F.pmod(F.unix_seconds("fetched_at"), F.lit(60)))
+        land_lines(lines.select(F.col("page_id").alias("line_id"), minute.alias("poll_at"), "value"),
+                   f"{self.work}/lines/batch_id={batch_id}", "overwrite")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.seen.compact(batch_id)
         ok.unpersist()
@@ -61,13 +75,16 @@ class CollectorStreamJob:
     def result(self) -> DataFrame:
         pages = read_before(self.spark, f"{self.work}/pages")
         items = read_before(self.spark, f"{self.work}/items")
-        return envelope_lines(pages, items, self.seen.current())
+        return envelope_lines(pages, items, self.seen.current()).drop("fetched_at")
 
-    def run(self, source: str, max_files_per_trigger: int | None = None) -> "CollectorStreamJob":
-        reader = self.spark.readStream.schema(SEARCH_PAGE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        (reader.parquet(source).writeStream.foreachBatch(self.process)
+    def run(self, source: str | DataFrame, max_files_per_trigger: int | None = None) -> "CollectorStreamJob":
+        """Process what is new in ``source``: a folder of Parquet files, or a stream of responses."""
+        if isinstance(source, str):
+            reader = self.spark.readStream.schema(SEARCH_PAGE_SCHEMA)
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+            source = reader.parquet(source)
+        (source.writeStream.foreachBatch(self.process)
          .option("checkpointLocation", f"{self.work}/_checkpoint")
          .trigger(availableNow=True).start().awaitTermination())
         return self

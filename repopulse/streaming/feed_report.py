@@ -40,6 +40,8 @@ from repopulse.sources.tables import language_catalog, stream_glob, tracked_lang
 from repopulse.streaming.state import CompactedTable, FirstSightingLog, write_batch
 
 ORDER = ["line_id", "pos"]
+# Stands for the missing name of a repository; no name holds this character.
+NO_NAME = "\0"
 ROW_COLUMNS = ["line_id", "pos", "poll_at", "batch_end", "language", "full_name", "pushed_at",
                "stargazers_count", "description"]
 
@@ -53,11 +55,16 @@ class FeedReportJob:
 
     ``languages`` restricts envelopes to tracked keys (stated semantics); ``None`` keeps
     every key and labels them the catch-all way (coded semantics).
+
+    ``from_collector`` is for lines in which every repository comes once, as the collector sends them:
+    a batch's recent pushes are then those of its first sightings, and all repositories without a
+    name count as one. Otherwise elements without a name are ignored.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, languages: list[str] | None,
                  semantics: str = "stated", on_batch: Callable[[DataFrame, int], None] | None = None,
-                 keep_history: bool = True, compact_every: int = 50):
+                 keep_history: bool = True, compact_every: int = 50, from_collector: bool = False):
+        self.from_collector = from_collector
         self.spark, self.work, self.languages, self.semantics = spark, work_dir, languages, semantics
         self.keep_history, self.compact_every, self.on_batch = keep_history, compact_every, on_batch
         self.key = "LanguageName" if semantics == "coded" else "language"
@@ -84,6 +91,8 @@ class FeedReportJob:
                     self.table("rejects"), batch_id)
         write_batch(parts.select("batch_end").distinct(), self.table("batches"), batch_id)
         rows = feed.explode_envelopes(parts, ["line_id", "poll_at", "batch_end"])
+        if self.from_collector:
+            rows = rows.withColumn("full_name", F.coalesce("full_name", F.lit(NO_NAME)))
         rows = rows.where(F.col("pos").isNotNull() & F.col("full_name").isNotNull())
         if self.languages is not None:
             rows = rows.where(F.col("language").isin(self.languages))
@@ -144,7 +153,10 @@ class FeedReportJob:
             grid = language_grid(ends, list(LABEL_ORDER), key=self.key)
             return coded_from_batches(per_totals, per_words, grid)
         grid = language_grid(ends, self.languages)
-        pushes = self.push_deltas.read().where(F.col("pushes") != 0)
+        if self.from_collector:
+            pushes = per_totals.select("batch_end", self.key, F.col("recent").alias("pushes"))
+        else:
+            pushes = self.push_deltas.read().where(F.col("pushes") != 0)
         return stated_from_batches(per_totals, per_words, pushes, grid)
 
     def _refresh_history(self, touched) -> None:
@@ -168,16 +180,16 @@ class FeedReportJob:
     def recent_pushes(self) -> DataFrame:
         return self.push_deltas.read().where(F.col("pushes") > 0)
 
-    def start(self, source: str, checkpoint: str | None = None, available_now: bool = True,
+    def start(self, source: str | DataFrame, checkpoint: str | None = None, available_now: bool = True,
               processing_time: str | None = None, max_files_per_trigger: int | None = None):
-        stream = read_feed_stream(self.spark, source, max_files_per_trigger)
+        stream = source if isinstance(source, DataFrame) else read_feed_stream(self.spark, source, max_files_per_trigger)
         writer = (stream.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint or self.table("_checkpoint")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time or "60 seconds")
         return writer.start()
 
-    def run(self, source: str, **kw) -> "FeedReportJob":
+    def run(self, source: str | DataFrame, **kw) -> "FeedReportJob":
         query = self.start(source, **kw)
         query.awaitTermination()
         return self
