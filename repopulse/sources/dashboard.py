@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.text import is_one_json_value
 
+RESULT_KEYS = ("LanguageName", "countrepository", "countoneminutepush", "AverageStar", "Toptenwords")
+
 
 def parsed_posts(posts: DataFrame) -> DataFrame:
     """Posts with the body read into typed lists and a ``valid`` flag.
@@ -14,10 +16,14 @@ def parsed_posts(posts: DataFrame) -> DataFrame:
     Valid: one JSON object whose five result keys hold lists of equal length, no language
     twice, and each word list made of [text, integer] pairs. Counts and means may be null.
     """
-    body = F.try_parse_json("body")
+    # Each list is read on its own, so that a key may repeat; its last value counts.
+    raw = F.from_json("body", ", ".join(f"{key} string" for key in RESULT_KEYS))
+    lists_only = F.from_json("body", ", ".join(f"{key} array<string>" for key in RESULT_KEYS))
+    posts = posts.withColumn("_raw", raw).withColumn("_lists", lists_only)
 
     def values(key, kind):
-        return F.try_variant_get(body, f"$.{key}", f"array<{kind}>")
+        found = F.try_variant_get(F.try_parse_json(F.col("_raw")[key]), "$", f"array<{kind}>")
+        return F.when(F.col("_lists")[key].isNotNull(), found)
 
     def numbers(key, kind):
         return F.transform(values(key, "variant"), lambda x: F.try_variant_get(x, "$", kind))
@@ -28,7 +34,8 @@ def parsed_posts(posts: DataFrame) -> DataFrame:
     first, second = (lambda pair, i=i: F.try_element_at(pair, F.lit(i)) for i in (1, 2))
     is_pair = lambda p: F.coalesce((F.size(p) == 2) & (F.schema_of_variant(first(p)) == "STRING")
                                    & (F.schema_of_variant(second(p)) == "BIGINT"), F.lit(False))
-    valid = is_one_json_value(F.col("body")) & (F.size(F.array_distinct(names)) == F.size(names))
+    is_object = F.col("body").rlike(r"^\s*\{") & is_one_json_value("body")
+    valid = is_object & (F.size(F.array_distinct(names)) == F.size(names))
     for values_ in lists:
         valid = valid & values_.isNotNull() & (F.size(values_) == F.size(names))
     valid = valid & F.forall(names, lambda x: x.isNotNull())

@@ -17,29 +17,26 @@ from repopulse.functions.time import parse_pushed_at
 
 _REPO_TEXT = "struct<full_name:string,pushed_at:string,stargazers_count:string,description:string>"
 _QUOTED_STARS = r'"stargazers_count"\s*:\s*"'
-
-
-def _first_entry(value: Column) -> tuple[Column, Column]:
-    envelope = F.from_json(value, "map<string,string>")
-    key = F.try_element_at(F.map_keys(envelope), F.lit(1))
-    raw = F.try_element_at(F.map_values(envelope), F.lit(1))
-    return key, raw
-
-
-def _strict(value: Column, key: Column) -> Column:
-    """True if the text is one JSON value, by the letter, whose first entry is an array of objects."""
-    entries = F.try_variant_get(F.try_parse_json(value), "$", "map<string,variant>")
-    kind = F.schema_of_variant(F.try_element_at(entries, key))
-    return is_one_json_value(value) & ((kind == "ARRAY<VOID>") | kind.startswith("ARRAY<OBJECT<"))
+# An object whose first value is an array.
+_OPENS_WITH_LIST = r'(?s)^\s*\{\s*"(?:[^"\\]|\\.)*+"\s*:\s*\['
 
 
 def envelope_parts(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``language`` (first key), ``elems`` (its array, each element's raw JSON) and ``valid``."""
-    key, raw = _first_entry(F.col(value))
-    elems = F.from_json(raw, "array<string>")
-    all_objects = F.forall(elems, lambda e: F.coalesce(F.startswith(e, F.lit("{")), F.lit(False)))
-    valid = F.coalesce(key.isNotNull() & elems.isNotNull() & all_objects & _strict(F.col(value), key), F.lit(False))
-    return lines.withColumn("language", key).withColumn("elems", elems).withColumn("valid", valid)
+    """Add ``language`` (first key), ``elems`` (its array, each element's raw JSON) and ``valid``.
+
+    Keys may repeat, at any depth; the last value of a key counts.
+    """
+    entries = F.map_entries(F.from_json(value, "map<string,string>"))
+    first = F.try_element_at("_entries", F.lit(1))["key"]
+    same = F.filter("_entries", lambda e: e["key"] == first)
+    read = (lines.withColumn("_entries", entries)
+            .withColumn("language", first).withColumn("_raw", F.try_element_at(same, F.lit(-1))["value"])
+            # The raw text of a string looks like the value it quotes, so the line itself tells them apart.
+            .withColumn("_listed", (F.size(same) > 1) | F.col(value).rlike(_OPENS_WITH_LIST))
+            .withColumn("elems", F.from_json("_raw", "array<string>")))
+    objects = F.forall(F.from_json("_raw", "array<map<string,string>>"), lambda e: e.isNotNull())
+    valid = F.col("language").isNotNull() & F.col("_listed") & objects & is_one_json_value(value)
+    return read.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_entries", "_raw", "_listed")
 
 
 def star_count(elem: Column, raw: Column) -> Column:

@@ -63,3 +63,31 @@ def test_made_up_dirty_lines(spark):
     assert parsed[(7, 0)].stargazers_count is None
     assert str(parsed[(7, 0)].pushed_at) == "2026-03-01 23:00:00"
     assert {r.line_id for r in src.feed_rejects(lines).collect()} == {2, 3, 4, 6}
+
+
+def test_repeated_keys_and_quoted_lists(spark):
+    # Invented lines for the test. Python's reader keeps the last value of a repeated key too.
+    texts = ['{"Python": [{"full_name": "a", "full_name": "b"}]}', '{"Python": [{"full_name": "a"}], "x": {"y": 1, "y": 2}}',
+             '{"Python": [{"full_name": "a"}], "Python": [{"full_name": "c"}]}', '{"Python": [{"full_name": "a"}], "Python": 7}',
+             '{"Python": 7, "Python": [{"full_name": "d"}]}', '{"Python": "[{}]"}', '{"Python": ["{}"]}', '{"Python": [null]}',
+             '{"Py\\"thon" : [{}], "m": "x"}', '[{"Python": [{}]}]', '{}', '{"Python": [{}, 3]}', '{"Python": [[{}]]}',
+             '{"Python": [{}]} x', '{"Python": {"full_name": "a"}}', '{"Python": null}', " ", '{"Go": []}']
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, value string") \
+        .selectExpr("line_id", "timestamp'2026-03-02 00:00:00' AS poll_at", "value")
+    from repopulse.sources import feed as src
+    rows, rejects = _python_rows([(i, None, text) for i, text in enumerate(texts)])
+    got = src.parse_feed(lines).select("line_id", "pos", "language", "full_name", "stargazers_count").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows, key=str)
+    assert {r.line_id for r in src.feed_rejects(lines).collect()} == rejects
+
+
+def test_posts_may_repeat_keys(spark):
+    # Invented posts for the test.
+    rest = '"countrepository": [1], "countoneminutepush": [0], "AverageStar": [1.5], "Toptenwords": [[["w", 2]]]}'
+    bodies = ['{"LanguageName": ["Go"], "LanguageName": ["Java"], ' + rest, '{"LanguageName": ["Go"], "x": {"y": 1, "y": 2}, ' + rest,
+              '{"LanguageName": "[1]", ' + rest, '[{"LanguageName": ["Go"], ' + rest + "]", '{"LanguageName": ["Go"]}']
+    posts = spark.createDataFrame(list(enumerate(bodies)), "post_id long, body string") \
+        .selectExpr("post_id", "timestamp'2026-03-02 00:00:00' AS received_at", "body")
+    from repopulse.sources.dashboard import parsed_posts
+    got = {r.post_id: r.snap.LanguageName for r in parsed_posts(posts).where("valid").collect()}
+    assert got == {0: ["Java"], 1: ["Go"]}
