@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from repopulse.sources.tables import language_catalog, tracked_languages
-from repopulse.streaming import feed_report
+from repopulse.streaming import feed_report, live_totals
 from tests import feed_brute as fb
 
 
@@ -20,23 +20,23 @@ def test_stream_counts_means_and_words(spark, odd_dir):
     lines, langs = _setup(spark, odd_dir)
     first = fb.first_sightings(fb.repo_rows(lines, set(langs)))
     totals = Counter(v[3] for v in first.values())
-    got = {r.language: r.total for r in feed_report.stream_repo_totals(spark, odd_dir).collect()}
+    got = {r.language: r.total for r in live_totals.stream_repo_totals(spark, odd_dir).collect()}
     assert got == {x: totals.get(x, 0) for x in langs}
 
-    means = {r.language: r for r in feed_report.stream_star_means(spark, odd_dir).collect()}
+    means = {r.language: r for r in live_totals.stream_star_means(spark, odd_dir).collect()}
     for x in langs:
         s = [fb.stars(v[4]) for v in first.values() if v[3] == x and fb.stars(v[4]) is not None]
         assert (means[x].star_sum, means[x].n) == (sum(s), len(s))
         assert means[x].mean == (round(sum(s) / len(s), 1) if s else 0.0)
 
     want = Counter((v[3], w) for v in first.values() for w in fb.words(v[4].get("description")))
-    got_words = {(r.language, r.word): r.n for r in feed_report.stream_word_counts(spark, odd_dir).collect()}
+    got_words = {(r.language, r.word): r.n for r in live_totals.stream_word_counts(spark, odd_dir).collect()}
     assert got_words == dict(want)
 
     top = {}
     for (lang, w), n in want.items():
         top.setdefault(lang, []).append((-n, w))
-    got_top = {(r.language, r.rank): (r.word, r.n) for r in feed_report.stream_top_words(spark, odd_dir).collect()}
+    got_top = {(r.language, r.rank): (r.word, r.n) for r in live_totals.stream_top_words(spark, odd_dir).collect()}
     for lang, items in top.items():
         for rank, (neg, w) in enumerate(sorted(items)[:10], 1):
             assert got_top[(lang, rank)] == (w, -neg)
