@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.labels import LABEL_ORDER, route_language
 from repopulse.functions.numbers import mean1
+from repopulse.functions.text import tokenize
 from repopulse.operators import metrics
 from repopulse.operators.batches import batch_range, language_grid, running_sum
 from repopulse.operators.folds import rounded_mean_series, running_top_words
-from repopulse.operators.words import empty_words, gather_words
+from repopulse.operators.words import count_words, empty_words, gather_words, top_k
 from repopulse.session import materialize
 
 def _word_cumulative(per_words: DataFrame, key: str) -> DataFrame:
@@ -104,6 +105,25 @@ def coded_history(rows: DataFrame, batch_ends: DataFrame, order: list[str], ts:
                               metrics.batch_word_counts(first, "LanguageName"), grid, k)
 
 
+def coded_result(rows: DataFrame, order: list[str], ts: str, k: int = 10, seconds: int = 60) -> DataFrame:
+    """The coded history's rows at its last batch, without the rows of the batches before.
+
+    Only the rounded mean needs the order of batches, and it folds one sum per batch. A label
+    without words has no row. ``first_batch_end`` is the label's first batch with a word, where
+    its history begins.
+    """
+    key = "LanguageName"
+    labelled = rows.withColumn(key, route_language("language")).drop("language")
+    first = materialize(metrics.first_sightings(labelled, order, ts, seconds))
+    per_batch = materialize(metrics.sighting_totals(first, key))
+    totals = per_batch.groupBy(key).agg(F.sum("new_repos").alias("countrepository"), F.sum("recent").alias("countoneminutepush"))
+    means = rounded_mean_series(per_batch, key).groupBy(key).agg(F.max_by("mean", "batch_end").alias("AverageStar"))
+    begins = first.where(F.size(tokenize("description")) > 0).groupBy(key).agg(F.min("batch_end").alias("first_batch_end"))
+    words = gather_words(top_k(count_words(first, [key]), [key], k), [key], "Toptenwords")
+    return (words.join(totals, key).join(means, key).join(begins, key)
+            .select(key, "countrepository", "countoneminutepush", "AverageStar", "Toptenwords", "first_batch_end"))
+
+
 def at_last_batch(history: DataFrame) -> DataFrame:
     """Rows of the latest batch_end only.
 

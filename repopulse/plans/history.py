@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.time import batch_end
-from repopulse.operators.history import at_last_batch, coded_history, stated_history
+from repopulse.operators.history import coded_history, coded_result, stated_history
 from repopulse.plans.common import (SQL_BATCH_END, SQL_CODED_FIRSTS, SQL_FIRST_WORDS, SQL_ROUND1,
                                      SQL_TRACKED_FIRSTS, SQL_WORDS, sql_rounded_fold, tracked_observations)
 from repopulse.session import fresh_folder, materialize
@@ -81,8 +81,7 @@ def language_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def language_summary_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final result under coded semantics after the last batch, ordered by label."""
-    return (at_last_batch(coded_language_history(spark, data_dir)).drop("batch_end")
-            .orderBy("LanguageName"))
+    return coded_result(observations(spark, data_dir), ["seq"], "observed_at").drop("first_batch_end").orderBy("LanguageName")
 
 
 def results_view(spark: SparkSession, data_dir: str, name: str = "results") -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.labels import LABEL_ORDER
-from repopulse.functions.time import format_utc
-from repopulse.operators.history import at_last_batch
+from repopulse.functions.time import batch_end, format_utc
+from repopulse.operators.history import coded_result
 from repopulse.plans.common import distinct_rows, tracked_observations
-from repopulse.plans.history import coded_language_history, stated_language_history
+from repopulse.plans.history import coded_language_history, language_summary
 from repopulse.session import fresh_folder, materialize
 from repopulse.sinks.console import print_batches
 from repopulse.sinks.post import deliver, log_body
@@ -23,16 +23,17 @@ def _words_text(words, sep=",", pair=None):
     return F.array_join(F.transform(words, pair), sep)
 
 
-def _report(history: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Header line, then 'name:count:mean' lines, then 'name:(word,n),...' lines, numbered from 1."""
-    spark = history.sparkSession
-    history = materialize(history)
-    bounds = history.agg(F.min("batch_end").alias("lo"), F.max("batch_end").alias("hi"))
+def _report(result: DataFrame, bounds: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Header line, then 'name:count:mean' lines, then 'name:(word,n),...' lines, numbered from 1.
+
+    ``bounds`` has one row with the first and the last batch end, ``lo`` and ``hi``.
+    """
+    spark = result.sparkSession
     header = bounds.select(F.lit(0).alias("section"), F.lit(0).alias("idx"),
                            F.concat_ws(":", (F.unix_seconds("lo") - 60).cast("string"),
                                        F.unix_seconds("hi").cast("string")).alias("line"))
     rank = spark.createDataFrame([(n, i) for i, n in enumerate(order)], f"{key} string, idx int")
-    final = at_last_batch(history).join(rank, key)
+    final = materialize(result.join(rank, key))
     counts = final.select(F.lit(1).alias("section"), "idx",
                           F.concat_ws(":", F.col(key), F.col("countrepository").cast("string"),
                                       F.format_string("%.1f", "AverageStar")).alias("line"))
@@ -54,14 +55,19 @@ def _write_report(spark, lines: DataFrame, path: str | None, name: str) -> DataF
 def report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The run report with the stated figures, tracked languages in poll order, written as one file."""
     _, langs = tracked_observations(spark, data_dir)
-    return _write_report(spark, _report(stated_language_history(spark, data_dir), "language", langs),
-                         path, "report")
+    ends = observations(spark, data_dir).select(batch_end("observed_at").alias("end"))
+    bounds = ends.agg(F.min("end").alias("lo"), F.max("end").alias("hi"))
+    return _write_report(spark, _report(language_summary(spark, data_dir), bounds, "language", langs), path, "report")
 
 
 def report_lines_coded(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The run report with the coded figures, labels in the order Python, Java, Go."""
-    return _write_report(spark, _report(coded_language_history(spark, data_dir), "LanguageName",
-                                        list(LABEL_ORDER)), path, "report-coded")
+    obs = observations(spark, data_dir)
+    result = materialize(coded_result(obs, ["seq"], "observed_at"))
+    # The coded history begins with its first word and ends with the last row.
+    ends = result.select("first_batch_end").union(obs.agg(F.max(batch_end("observed_at"))))
+    bounds = ends.agg(F.min("first_batch_end").alias("lo"), F.max("first_batch_end").alias("hi"))
+    return _write_report(spark, _report(result, bounds, "LanguageName", list(LABEL_ORDER)), path, "report-coded")
 
 
 def snapshot_bodies(history: DataFrame) -> DataFrame:
