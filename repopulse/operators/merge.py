@@ -3,57 +3,44 @@
 Without a transactional table format there is no MERGE statement, so each keyed table is
 kept in a form where merging is idempotent and order-independent:
 
-* the seen table keeps, per key, the row with the lowest order; a merge writes a new
-  version folder holding min(current, batch), so merging a batch twice changes nothing;
+* the seen table keeps, per key, the row with the lowest order, in parts by a hash of the key;
+  merging a batch twice changes nothing;
 * the latest-state table keeps every distinct sighting, in hourly partitions merged by
   order value; reading it combines them per key.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.time import format_utc
 from repopulse.operators.dedup import earliest_per_key
-from repopulse.sinks.tables import merge_rows
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = _versions(spark, root)
-    return f"{root}/v={versions[-1]}" if versions else None
+from repopulse.session import materialize
+from repopulse.sinks.tables import declare_table, merge_rows, read_partitioned
 
 
 def merge_earliest(spark: SparkSession, root: str, batch: DataFrame, key: list[str],
-                   order: list[str]) -> str:
+                   order: list[str], parts: int = 64) -> str:
     """Merge ``batch`` into the keyed table at ``root``; the lowest ``order`` per key wins.
 
-    Writes the merged table as the next version and returns its path. Readers of the
-    previous version are not disturbed; a failed write leaves no ``_SUCCESS`` marker and
-    is ignored by the next merge.
+    The table is divided into ``parts`` by a hash of the key, the same number at every merge. Only
+    parts in which a row is new or earlier than the stored one are written again, so a small batch
+    leaves most files as they are, and one that was merged before leaves all of them.
     """
-    versions = _versions(spark, root)
-    cur = f"{root}/v={versions[-1]}" if versions else None
-    candidates = earliest_per_key(batch, key, order)
-    merged = candidates if cur is None else earliest_per_key(
-        spark.read.parquet(cur).unionByName(candidates), key, order)
-    nxt = f"{root}/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(nxt)
-    return nxt
+    rows = earliest_per_key(batch, key, order).withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    declare_table(rows, root, "part")
+    rows = materialize(rows)
+    touched = [r[0] for r in rows.select("part").distinct().collect()]
+    stored = read_partitioned(spark, root, rows).where(F.col("part").isin(touched))
+    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in {*key, *order}])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in key])
+    not_later = F.struct(*[F.col(f"old_{c}").alias(c) for c in order]) <= F.struct(*order)
+    merge_rows(rows.join(old, same & not_later, "left_anti"), root, "part", key)
+    return root
 
 
 def merge_latest(batch: DataFrame, root: str, order: str = "seq") -> None:

@@ -1,5 +1,6 @@
 """Keyed tables merged batch by batch, reports and payloads over the hand-worked scenario."""
 
+import glob
 import json
 
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def test_seen_table_ignores_merge_order_and_repeats(spark, scratch):
     assert (one.first_seq, one.language, one.stargazers_count) == (1, "Python", 1)
 
 
+def test_small_merge_leaves_most_files(spark, scratch):
+    rows = spark.range(500).selectExpr("concat('x/', id) AS full_name", "id + 100 AS first_seq")
+    files = lambda: set(glob.glob(f"{scratch}/seen/part=*/*.parquet"))
+    merge_earliest(spark, f"{scratch}/seen", rows, ["full_name"], ["first_seq"], parts=16)
+    before = files()
+    # Made-up rows: one is earlier than the stored one, one later, one new.
+    few = spark.createDataFrame([("x/7", 3), ("x/8", 900), ("y/1", 5)], "full_name string, first_seq long")
+    for _ in range(2):
+        merge_earliest(spark, f"{scratch}/seen", few, ["full_name"], ["first_seq"], parts=16)
+        after = files()
+        assert len(before - after) <= 2 and len(after) == len(before)
+    merge_earliest(spark, f"{scratch}/seen", few, ["full_name"], ["first_seq"], parts=16)
+    assert files() == after
+    got = {r.full_name: r.first_seq for r in spark.read.parquet(f"{scratch}/seen").collect()}
+    assert len(got) == 501 and (got["x/7"], got["x/8"], got["y/1"]) == (3, 108, 5)
+
+
 def test_latest_table_merges_twice_and_out_of_order(spark, scratch):
     obs = _obs(spark, scratch).withColumn("batch_end", batch_end("observed_at"))
     late, early = obs.where(F.col("seq") > 6), obs.where(F.col("seq") <= 6)
