@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.time import format_utc
@@ -57,3 +57,29 @@ def dashboard_push_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return posts.select("post_id", "received_at", format_utc("received_at", "HH:mm:ss").alias("label"),
                         *[F.coalesce(pushes(x), F.lit(0)).cast("bigint").alias(x) for x in langs])
+
+
+def dashboard_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when the dashboard showed fewer repositories of a tracked language than before.
+
+    A setback lasts while posts stay below the highest number shown so far, which can't rise
+    meanwhile. Posts come once a batch, so one language's fit a single ordered pass.
+    """
+    langs, _ = _names(spark, data_dir)
+    posts = src.parsed_posts(dashboard_posts(spark, data_dir)).where("valid")
+    names = F.explode(F.array(*[F.lit(x) for x in langs]).cast("array<string>")).alias("language")
+    at = F.array_position("snap.LanguageName", F.col("language")).cast("int")
+    count = F.when(at > 0, F.try_element_at("snap.countrepository", at))
+    shown = posts.select("post_id", "received_at", "snap", names).select(
+        "post_id", "received_at", "language", F.coalesce(count, F.lit(0)).alias("shown"))
+    order = Window.partitionBy("language").orderBy("received_at", "post_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    low = F.coalesce(F.col("shown") < F.col("highest"), F.lit(False))
+    marked = shown.withColumn("highest", F.max("shown").over(earlier)).withColumn("low", low)
+    # Posts of one setback have the same number of ordinary posts before them.
+    marked = marked.withColumn("setback", F.count_if(~F.col("low")).over(order)).withColumn("next_at", F.lead("received_at").over(order))
+    return marked.where("low").groupBy("language", "setback").agg(
+        F.min(F.struct("received_at", "post_id")).alias("first"), F.max(F.struct("received_at", "post_id", "next_at")).alias("last"),
+        F.max("highest").alias("highest_before"), F.min("shown").alias("lowest"), F.count(F.lit(1)).alias("posts")).select(
+        "language", "first.post_id", F.col("first.received_at").alias("started_at"), F.col("last.next_at").alias("ended_at"),
+        "highest_before", "lowest", "posts")

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duck
 
-MODULES = ["sightings", "batches", "running", "history", "feed", "pages", "tables", "trends"]
+MODULES = ["sightings", "batches", "running", "history", "feed", "pages", "tables", "trends", "activity", "vocabulary"]
 
 
 def _cases():
