@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators.sketches import heavy_hitters
 from repopulse.operators.metrics import first_sightings
 from repopulse.operators.words import word_occurrences
 from repopulse.plans.common import tracked_observations
@@ -22,8 +21,18 @@ def approx_distinct_repos(spark: SparkSession, data_dir: str, rsd: float = 0.004
         F.approx_count_distinct("full_name", rsd).cast("double").alias("estimate"))
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Ten most frequent first-sighting words per tracked language from mergeable summaries."""
+def frequent_words(words: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent words per language with estimated counts, from rows (language, word).
+
+    Each task keeps at most ``tracked`` words a language. An estimate is off by less than 3.5 / ``tracked``
+    of the language's words.
+    """
+    top = F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})")
+    found = words.groupBy("language").agg(top.alias("top")).select("language", F.inline("top").alias("word", "n"))
+    return found.select("language", "word", F.col("n").cast("double").alias("estimate"))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent first-sighting words per tracked language, without a count for every word."""
     obs, _ = tracked_observations(spark, data_dir)
-    words = word_occurrences(first_sightings(obs, ["seq"]), ["language"])
-    return heavy_hitters(words, "language", "word", counters, k)
+    return frequent_words(word_occurrences(first_sightings(obs, ["seq"]), ["language"]))
