@@ -124,6 +124,34 @@ def coded_result(rows: DataFrame, order: list[str], ts: str, k: int = 10, second
             .select(key, "countrepository", "countoneminutepush", "AverageStar", "Toptenwords", "first_batch_end"))
 
 
+def coded_hours(rows: DataFrame, order: list[str], ts: str) -> DataFrame:
+    """The coded figures by UTC hour and label: new repositories and recent pushes of the hour, then the totals.
+
+    A batch belongs to the hour its rows arrived in. Every hour from the first row's to the last one's
+    has a row for each label that had a word by then.
+    """
+    key = "LanguageName"
+    # One row per batch and label from here on; only those enter the ordered steps.
+    hour = F.floor((F.unix_seconds("batch_end") - 60) / 3600).cast("bigint")
+    labelled = rows.withColumn(key, route_language("language")).drop("language")
+    first = materialize(metrics.first_sightings(labelled, order, ts))
+    per_batch = materialize(metrics.sighting_totals(first, key))
+    sums = per_batch.groupBy(key, hour.alias("h")).agg(F.sum("new_repos").alias("new"), F.sum("recent").alias("pushes"))
+    means = rounded_mean_series(per_batch, key).groupBy(key, hour.alias("h")).agg(F.max_by("mean", "batch_end").alias("mean"))
+    begins = first.where(F.size(tokenize("description")) > 0).groupBy(key).agg(F.min(hour).alias("begins"))
+    arrived = F.floor(F.unix_seconds(ts) / 3600).cast("bigint")
+    hours = rows.agg(F.min(arrived).alias("lo"), F.max(arrived).alias("hi")).select(F.explode(F.sequence("lo", "hi")).alias("h"))
+    grid = hours.select("h", F.explode(F.array(*[F.lit(x) for x in LABEL_ORDER])).alias(key))
+    so_far = Window.partitionBy(key).orderBy("h")
+    new = F.coalesce("new", F.lit(0)).cast("bigint")
+    figures = grid.join(sums, [key, "h"], "left").join(means, [key, "h"], "left").select(
+        "h", key, new.alias("new_repos"), F.coalesce("pushes", F.lit(0)).cast("bigint").alias("recent_pushes"),
+        F.sum(new).over(so_far).alias("countrepository"),
+        F.coalesce(F.last("mean", ignorenulls=True).over(so_far), F.lit(0.0)).alias("AverageStar"))
+    return figures.join(begins, key).where("h >= begins").select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"), key, "new_repos", "recent_pushes", "countrepository", "AverageStar")
+
+
 def at_last_batch(history: DataFrame) -> DataFrame:
     """Rows of the latest batch_end only.
 

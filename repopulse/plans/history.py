@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.time import batch_end
-from repopulse.operators.history import coded_history, coded_result, stated_history
+from repopulse.operators.history import coded_history, coded_hours, coded_result, stated_history
 from repopulse.plans.common import (SQL_BATCH_END, SQL_CODED_FIRSTS, SQL_FIRST_WORDS, SQL_ROUND1,
                                      SQL_TRACKED_FIRSTS, SQL_WORDS, sql_rounded_fold, tracked_observations)
 from repopulse.session import fresh_folder, materialize
@@ -228,3 +228,24 @@ SELECT hour_end, language,
          AS new_repos,
        pushes::BIGINT AS pushes, countrepository, AverageStar
 FROM g"""
+
+
+def history_hourly_rollup_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly view of the coded history, to set beside the stated one."""
+    return coded_hours(observations(spark, data_dir), ["seq"], "observed_at")
+
+
+HISTORY_HOURLY_ROLLUP_CODED_SQL = f"""
+WITH RECURSIVE {SQL_CODED_FIRSTS.strip()},
+per AS (SELECT grid.e, grid.label, count(firsts.seq) AS new_repos,
+               count(firsts.seq) FILTER (WHERE firsts.e - epoch(firsts.pushed_at)::BIGINT <= 60) AS recent,
+               coalesce(sum(firsts.stargazers_count), 0) AS s, count(firsts.stargazers_count) AS c
+        FROM grid LEFT JOIN firsts ON firsts.e = grid.e AND firsts.label = grid.label GROUP BY ALL),
+{sql_rounded_fold("label").strip()},
+begins AS (SELECT label, min(e) AS first FROM firsts WHERE len({SQL_WORDS}) > 0 GROUP BY label),
+hours AS (SELECT (e - 60) // 3600 AS h, label, sum(new_repos) AS new_repos, sum(recent) AS recent, arg_max(m, e) AS m
+          FROM per JOIN fold USING (e, label) GROUP BY ALL),
+run AS (SELECT *, sum(new_repos) OVER (PARTITION BY label ORDER BY h) AS total FROM hours)
+SELECT to_timestamp(h * 3600) AS hour, label AS LanguageName, new_repos::BIGINT AS new_repos, recent::BIGINT AS recent_pushes,
+       total::BIGINT AS countrepository, coalesce(m, 0.0) AS AverageStar
+FROM run JOIN begins USING (label) WHERE h >= (first - 60) // 3600"""
