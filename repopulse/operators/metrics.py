@@ -43,13 +43,3 @@ def recent_per_batch(firsts: DataFrame, key: str = "language") -> DataFrame:
 def batch_word_counts(fs: DataFrame, key: str = "language") -> DataFrame:
     """Word occurrences per (batch_end, key, word) in first-sighting descriptions."""
     return count_words(fs, ["batch_end", key])
-
-
-def filter_languages(obs: DataFrame, languages: list[str]) -> DataFrame:
-    """Rows whose language is one of ``languages``, matched exactly; pushed into the scan."""
-    return obs.where(F.col("language").isin(languages))
-
-
-def assign_batches(obs: DataFrame, ts: str = "observed_at", seconds: int = 60) -> DataFrame:
-    """Add ``batch_end``: tumbling batches of ``seconds`` by arrival time."""
-    return obs.withColumn("batch_end", batch_end(ts, seconds))

@@ -41,13 +41,6 @@ def error_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~F.coalesce(successful(pages), F.lit(False)))
 
 
-
-def read_search_pages(spark, path: str, streaming: bool = False) -> DataFrame:
-    """Landed search responses with the declared schema, as a table or as a file stream."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(SEARCH_PAGE_SCHEMA).parquet(path)
-
-
 def read_landed_pages(spark, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Search responses landed as JSON, one to a line, under ``language=<search token>/``.
 
