@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.time import format_utc
 from repopulse.operators.dedup import earliest_per_key
 from repopulse.session import materialize
-from repopulse.sinks.tables import declare_table, merge_rows, read_partitioned
+from repopulse.sinks.tables import declare_table, merge_rows, read_partitioned, with_stored, write_partition
 
 
 def merge_earliest(spark: SparkSession, root: str, batch: DataFrame, key: list[str],
@@ -47,10 +47,13 @@ def merge_latest(batch: DataFrame, root: str, order: str = "seq") -> None:
     """Merge a batch's sightings; one that is already stored replaces itself.
 
     Sightings are kept apart, by hour, because counts of several merges can't be added up when a
-    row arrives in more than one of them.
+    row arrives in more than one of them. Rows are sorted into tasks by hour and order value, which
+    brings copies together and divides an hour that holds many rows.
     """
-    rows = batch.dropDuplicates([order]).withColumn("hour", format_utc("batch_end", "yyyyMMddHH"))
-    merge_rows(rows, root, "hour", [order])
+    rows = batch.withColumn("hour", format_utc("batch_end", "yyyyMMddHH"))
+    declare_table(rows, root, "hour")
+    merged = with_stored(rows, root, "hour", [order]).repartitionByRange("hour", order)
+    write_partition(merged.dropDuplicates(["hour", order]), root, "hour")
 
 
 def read_latest(spark: SparkSession, root: str, key: str = "full_name", order: str = "seq") -> DataFrame:

@@ -45,22 +45,30 @@ def _same(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, Column]:
     return values, reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in columns])
 
 
-def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> None:
-    """Put ``rows`` into the table at ``path``; stored rows with the same key give way.
+def with_stored(rows: DataFrame, path: str, partition: str, key: list[str]) -> DataFrame:
+    """``rows`` and the stored rows of the partitions they touch, but for those with the same key.
 
-    Only the partitions that ``rows`` touches are read and written. Merging the same rows twice,
-    or parts of them in another order, leaves the same table.
+    The result can be written over these partitions: they are replaced when all of it is written.
     """
-    declare_table(rows, path, partition)
-    rows = materialize(rows)
     # Partitions are few, and their names let the scan leave out all others.
     names = {r[0] for r in rows.select(partition).distinct().collect()}
     place = F.col(partition)
     here = place.isin(sorted(names - {None}))
     touched = read_partitioned(rows.sparkSession, path, rows).where(here | place.isNull() if None in names else here)
-    kept = touched.join(*_same(rows, key), "left_anti")
-    # Computed before the write begins, since it reads what the write replaces.
-    write_partition(materialize(kept.unionByName(rows)).repartition(partition), path, partition)
+    if touched.isEmpty():
+        return rows
+    return touched.join(*_same(rows, key), "left_anti").unionByName(rows)
+
+
+def merge_rows(rows: DataFrame, path: str, partition: str, key: list[str]) -> None:
+    """Put ``rows`` into the table at ``path``; stored rows with the same key give way.
+
+    Only the partitions that ``rows`` touches are read and written. Merging the same rows twice,
+    or parts of them in another order, leaves the same table. Several tasks write a large partition.
+    """
+    declare_table(rows, path, partition)
+    merged = with_stored(materialize(rows), path, partition, key)
+    write_partition(merged.hint("rebalance", partition), path, partition)
 
 
 def write_history(history: DataFrame, path: str) -> None:

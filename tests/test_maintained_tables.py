@@ -35,6 +35,25 @@ def test_late_and_repeated_sightings_join_the_stored_ones(spark, scratch):
     assert rows_of(read_latest(spark, f"{scratch}/once")) == rows_of(read_latest(spark, f"{scratch}/parts"))
 
 
+def test_several_tasks_write_a_busy_hour(spark, scratch):
+    obs = spark.range(20000, numPartitions=4).select(
+        F.col("id").alias("seq"), F.lit(POLL).alias("observed_at"), F.sha2(F.col("id").cast("string"), 256).alias("full_name"))
+    obs = obs.withColumn("batch_end", batch_end("observed_at"))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "100k")
+    try:
+        merge_latest(obs, f"{scratch}/latest")
+        merge_rows(obs.withColumn("hour", format_utc("batch_end", "yyyyMMddHH")), f"{scratch}/rows", "hour", ["seq"])
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    for name in ("latest", "rows"):
+        table = spark.read.parquet(f"{scratch}/{name}")
+        assert table.select("hour").distinct().count() == 1 and table.count() == 20000
+        assert table.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 10000
+
+
 def test_ingest_keeps_earlier_lines_and_survives_bad_ones(spark, scratch):
     feed_jobs.ingest_lines(lines(spark, ["", "{"]), scratch)
     assert spark.read.parquet(f"{scratch}/observations").count() == 0
