@@ -46,6 +46,19 @@ def test_versions_do_not_depend_on_stretches(spark, stretch):
     assert found(versions(table, stretch)) == expected(rows)
 
 
+def test_rows_are_read_once(spark):
+    rows, read = made_rows(), spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    table = spark.createDataFrame(rows, OBSERVATION_SCHEMA).mapInPandas(counted, OBSERVATION_SCHEMA)
+    assert found(versions(table, 50)) == expected(rows)
+    assert read.value == len(rows)
+
+
 def test_merging_late_and_repeated_rows(spark, scratch):
     rows = made_rows(300)
     table = lambda some: spark.createDataFrame(some, OBSERVATION_SCHEMA).withColumn("batch_end", batch_end("observed_at"))
