@@ -12,6 +12,7 @@ and the stream's checkpoint keeps the state over a stop.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -26,26 +27,30 @@ from repopulse.sources import feed
 from repopulse.sources.tables import language_catalog, stream_glob, tracked_languages
 from repopulse.streaming.state import CompactedTable, write_batch
 
-# Star counts travel as text, since pandas turns whole numbers beside nulls into floats.
-SIGHTING = "line_id long, pos int, language string, stars string, description string"
-COLUMNS = ["line_id", "pos", "language", "stars", "description"]
+SIGHTING = "line_id long, pos int, language string, stars long, description string"
 FIGURES = ["repos", "star_sum", "n"]
 
 
+def _place(row: str) -> tuple[int, int]:
+    sighting = json.loads(row)
+    return sighting["line_id"], sighting["pos"]
+
+
 def first_sighting_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a repository's earliest row; give it with sign 1, and the row it displaces with sign -1."""
-    stored = state.get if state.exists else None
+    """Keep a repository's earliest row; give it with sign 1, and the row it displaces with sign -1.
+
+    A row is one JSON text, since every column costs time for each repository.
+    """
+    stored = state.get[0] if state.exists else None
     best = stored
     for frame in frames:
-        row = min(zip(*(frame[c] for c in COLUMNS)), key=lambda r: r[:2])
-        if best is None or row[:2] < tuple(best[:2]):
+        row = min(frame["row"], key=_place)
+        if best is None or _place(row) < _place(best):
             best = row
     if best is stored:
         return
-    best = (int(best[0]), int(best[1]), *best[2:])
-    state.update(best)
-    changes = [(*best, 1)] + ([(*stored, -1)] if stored is not None else [])
-    yield pd.DataFrame(changes, columns=[*COLUMNS, "sign"])
+    state.update((best,))
+    yield pd.DataFrame({"row": [best], "sign": [1]} if stored is None else {"row": [best, stored], "sign": [1, -1]})
 
 
 class LiveTotals:
@@ -66,17 +71,17 @@ class LiveTotals:
         """Read all landed lines that no earlier run has read."""
         lines = feed.read_lines(self.spark, source, max_files_per_trigger=max_files_per_trigger)
         rows = feed.repo_rows(lines, self.languages).where(F.col("full_name").isNotNull()).select(
-            "full_name", "line_id", "pos", "language", F.col("stargazers_count").cast("string").alias("stars"), "description")
+            "full_name", F.to_json(F.struct("line_id", "pos", "language", F.col("stargazers_count").alias("stars"), "description")).alias("row"))
         changes = rows.groupBy("full_name").applyInPandasWithState(
-            first_sighting_changes, f"{SIGHTING}, sign int", SIGHTING, "update", GroupStateTimeout.NoTimeout)
+            first_sighting_changes, "row string, sign int", "row string", "update", GroupStateTimeout.NoTimeout)
         (changes.writeStream.outputMode("update").foreachBatch(self._add)
          .option("checkpointLocation", f"{self.work}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
         return self
 
     def _add(self, changes: DataFrame, batch_id: int) -> None:
         # Read more than once below; the state is to be worked through once.
-        changes = changes.persist()
-        stars = F.col("stars").cast("bigint")
+        changes = changes.select(F.from_json("row", SIGHTING).alias("row"), "sign").select("row.*", "sign").persist()
+        stars = F.col("stars")
         new = changes.groupBy("language").agg(
             F.sum("sign").alias("repos"), F.sum(stars * F.col("sign")).alias("star_sum"),
             F.sum(F.when(stars.isNotNull(), F.col("sign"))).alias("n"))

@@ -3,8 +3,10 @@
 import json
 from collections import Counter
 
+import pandas as pd
+
 from repopulse.schemas import FEED_LINE_SCHEMA
-from repopulse.streaming.live_totals import LiveTotals
+from repopulse.streaming.live_totals import LiveTotals, first_sighting_changes
 from tests import feed_brute as fb
 
 
@@ -51,3 +53,26 @@ def test_figures_after_every_micro_batch(spark, scratch):
         LiveTotals(spark, f"{scratch}/work", languages, k=2, on_update=keep, compact_every=2).run(f"{scratch}/feed")
         assert len(seen) == before + 1
         assert seen[before] == _want(read, languages)
+
+
+class _State:
+    """Stands in for the state that Spark keeps for one repository."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_repository_travels_as_one_column():
+    # Made-up sightings of one repository; numbers order by value, not as text.
+    row = lambda line, pos: json.dumps({"line_id": line, "pos": pos, "language": "Go", "stars": 9007199254740993})
+    state = _State()
+
+    def changes(*frames):
+        out = first_sighting_changes(("x/a",), iter([pd.DataFrame({"row": f}) for f in frames]), state)
+        return [tuple(r) for frame in out for r in frame.itertuples(index=False)]
+
+    assert changes([row(10, 2), row(10, 1)], [row(11, 0)]) == [(row(10, 1), 1)]
+    assert changes([row(10, 1)], [row(100, 0)]) == []
+    assert changes([row(9, 5)]) == [(row(9, 5), 1), (row(10, 1), -1)]
